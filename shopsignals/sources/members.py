@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopsignals.functions.text import clean_id, trim_ws
 from shopsignals.functions.time import parse_date, parse_wall_time
 from shopsignals.sources import storage
+from shopsignals.sources.tables import conform
 
 FLAGS = ["IsAppInstalled", "IsEnableEmail", "IsEnablePushNotification", "IsEnableShortMessage"]
 TIMES = ["RegisterDateTime", "FirstAppOpenDateTime", "LastAppOpenDateTime"]
@@ -32,13 +33,13 @@ def _label(c: str) -> Column:
 
 def normalize_members(raw: DataFrame) -> DataFrame:
     """Typed member rows, one per raw row."""
-    return raw.select(
+    return conform(raw, "shop_members").select(
         clean_id("ShopId").alias("ShopId"),
         clean_id("ShopMemberId").alias("ShopMemberId"),
         _label("Gender").alias("Gender"),
         _label("MemberCardLevel").alias("MemberCardLevel"),
-        parse_date(trim_ws("Birthday")).alias("Birthday"),
-        *[parse_wall_time(trim_ws(c)).alias(c) for c in TIMES],
+        parse_date("Birthday").alias("Birthday"),
+        *[parse_wall_time(c).alias(c) for c in TIMES],
         *[_flag(c).alias(c) for c in FLAGS],
     ).where(F.col("ShopId").isNotNull() & F.col("ShopMemberId").isNotNull())
 
@@ -84,7 +85,7 @@ class MemberTable:
         v = self.current_version()
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.location}/v={v}")
+        return self.spark.read.parquet(f"{self.location}/version_{v}")
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         rows = clean_members(batch).withColumn("batch_id", F.lit(int(batch_id)))
@@ -95,7 +96,7 @@ class MemberTable:
         )
         latest = _one_per_key(merged, order).select(*MEMBER_COLUMNS, "batch_id")
         version = (self.current_version() or 0) + 1
-        path = f"{self.location}/v={version}"
+        path = f"{self.location}/version_{version}"
         latest.write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([(str(version),)], "v string").coalesce(1).write.mode("overwrite").text(
             self._pointer()

@@ -97,3 +97,15 @@ def read_table(
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Add declared columns that ``df`` lacks as typed nulls (optional columns)."""
+    schema = SCHEMAS[name]
+    present = {c.lower() for c in df.columns}
+    missing = [f for f in schema.fields if f.name.lower() not in present]
+    if not missing:
+        return df
+    from pyspark.sql import functions as F
+
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
