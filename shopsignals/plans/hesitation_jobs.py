@@ -32,7 +32,6 @@ class HesitationRun:
         idle_minutes: float = 30,
         min_samples: int = 5,
         window_ms: int = 86_400_000,
-        materialize: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -40,9 +39,9 @@ class HesitationRun:
         self.idle_minutes = idle_minutes
         self.min_samples = min_samples
         self.window_ms = window_ms
-        self.materialize = materialize
         self.raw_hits = read_table(spark, data_dir, "behavior_hits")
         self.raw_categories = read_table(spark, data_dir, "page_categories")
+        self.tables = storage.RunTables(spark, "hesitation")
 
     @cached_property
     def category_map(self) -> DataFrame:
@@ -51,10 +50,8 @@ class HesitationRun:
     @cached_property
     def sessions(self) -> DataFrame:
         cut = sessionize(mapped_hits(self.raw_hits, self.category_map, self.shop), idle_minutes=self.idle_minutes)
-        if self.materialize:
-            # One durable cut feeds both detectors; retries restart from it.
-            return storage.replace_table(cut, "sessions")
-        return cut
+        # One durable cut feeds both detectors; retries restart from it.
+        return self.tables.keep("sessions", cut)
 
     @cached_property
     def horizontal_features(self) -> DataFrame:
@@ -62,7 +59,7 @@ class HesitationRun:
 
     @cached_property
     def horizontal(self) -> DataFrame:
-        return H.detect_horizontal(self.horizontal_features)
+        return self.tables.keep("horizontal", H.detect_horizontal(self.horizontal_features))
 
     @cached_property
     def vertical_features(self) -> DataFrame:
@@ -74,15 +71,15 @@ class HesitationRun:
 
     @cached_property
     def vertical(self) -> DataFrame:
-        return H.detect_vertical(self.vertical_features, self.baseline)
+        return self.tables.keep("vertical", H.detect_vertical(self.vertical_features, self.baseline))
 
     @cached_property
     def cart_events(self) -> DataFrame:
-        return H.cart_events(self.raw_hits, self.shop)
+        return self.tables.keep("cart_events", H.cart_events(self.raw_hits, self.shop))
 
     @cached_property
     def abandoned(self) -> DataFrame:
-        return H.detect_cart_abandonment(self.cart_events, self.window_ms)
+        return self.tables.keep("abandoned", H.detect_cart_abandonment(self.cart_events, self.window_ms))
 
     @cached_property
     def types(self) -> DataFrame:

@@ -39,6 +39,7 @@ class RecsysRun:
         self.raw_members = read_table(spark, data_dir, "shop_members")
         self.raw_hits = read_table(spark, data_dir, "behavior_hits")
         self.raw_pages = read_table(spark, data_dir, "sale_pages")
+        self.tables = storage.RunTables(spark, "recsys")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -46,7 +47,7 @@ class RecsysRun:
 
     @cached_property
     def split_lines(self) -> DataFrame:
-        return quantile_time_split(self.lines)
+        return self.tables.keep("split_lines", quantile_time_split(self.tables.keep("lines", self.lines)))
 
     @property
     def train_lines(self) -> DataFrame:
@@ -80,15 +81,16 @@ class RecsysRun:
 
     @cached_property
     def user_features(self) -> DataFrame:
-        return Fe.user_features(self.members, self.train_lines, self.hits, self.as_of).select(*Fe.USER_COLUMNS)
+        feats = Fe.user_features(self.members, self.train_lines, self.hits, self.as_of).select(*Fe.USER_COLUMNS)
+        return self.tables.keep("user_features", feats)
 
     @cached_property
     def product_features(self) -> DataFrame:
-        return Fe.product_features(self.train_lines, self.directory)
+        return self.tables.keep("product_features", Fe.product_features(self.train_lines, self.directory))
 
     @cached_property
     def positives(self) -> DataFrame:
-        return S.positive_interactions(self.train_lines)
+        return self.tables.keep("positives", S.positive_interactions(self.train_lines))
 
     @cached_property
     def negatives(self) -> DataFrame:
@@ -108,7 +110,7 @@ class RecsysRun:
 
     @cached_property
     def popular(self) -> DataFrame:
-        return R.recommend_popular(self.user_features, self.product_features, self.bought, self.k)
+        return self.tables.keep("popular", R.recommend_popular(self.user_features, self.product_features, self.bought, self.k))
 
     @cached_property
     def random(self) -> DataFrame:

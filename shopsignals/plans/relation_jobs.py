@@ -42,14 +42,16 @@ class RelationRun:
         self.min_lift = min_lift
         self.raw_orders = read_table(spark, data_dir, "order_lines")
         self.raw_pages = read_table(spark, data_dir, "sale_pages")
+        self.tables = storage.RunTables(spark, "relations")
 
     @cached_property
     def rule_lines(self) -> DataFrame:
-        return build_rule_lines(self.raw_orders, self.shop)
+        return self.tables.keep("rule_lines", build_rule_lines(self.raw_orders, self.shop))
 
     @cached_property
     def _flagged(self) -> tuple[DataFrame, int, int]:
-        return B.training_lines(self.rule_lines, self.fraction)
+        flagged, n, m = B.training_lines(self.rule_lines, self.fraction)
+        return self.tables.keep("flagged_lines", flagged), n, m
 
     @property
     def flagged_lines(self) -> DataFrame:
@@ -69,7 +71,7 @@ class RelationRun:
 
     @cached_property
     def restricted(self) -> DataFrame:
-        return B.restrict_baskets(self.baskets, self.top_n)
+        return self.tables.keep("restricted_baskets", B.restrict_baskets(self.baskets, self.top_n))
 
     @cached_property
     def pair_rules(self) -> DataFrame:
@@ -97,7 +99,7 @@ class RelationRun:
 
     @cached_property
     def relations(self) -> DataFrame:
-        return R.score_rules(R.drop_free_complements(self.after_gift))
+        return self.tables.keep("relations", R.score_rules(R.drop_free_complements(self.after_gift)))
 
     def stage_counts(self, relations: DataFrame | None = None) -> DataFrame:
         rel = relations if relations is not None else self.relations

@@ -122,3 +122,21 @@ __all__ = [
     "local_path",
     "os",
 ]
+
+
+class RunTables:
+    """Shared intermediates of one run, written once under a folder of their own.
+
+    A run's later stages read these tables instead of recomputing their
+    lineage, and a lost executor only repeats the stage it was in.  Each run
+    gets a fresh folder, so concurrent runs never overwrite each other.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        import uuid
+
+        self.spark = spark
+        self.folder = f"runs/{prefix}-{uuid.uuid4().hex[:12]}"
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        return replace_table(df, f"{self.folder}/{name}")
