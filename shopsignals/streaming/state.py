@@ -1,0 +1,97 @@
+"""Versioned tables for exactly-once ``foreachBatch`` sinks.
+
+Structured Streaming may hand the same micro-batch to ``foreachBatch`` again
+after a failure.  A sink built on :class:`VersionedTable` writes the result of
+batch ``b`` as version ``b`` and records ``b`` as committed only afterwards;
+a replayed batch that is already committed is skipped, and one that was cut
+short rewrites its own version from the previous committed one.  Readers
+always see the last committed version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shopsignals.sources import storage
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    def _commit_path(self) -> str:
+        return f"{self.location}/_committed"
+
+    def committed(self) -> int | None:
+        if not storage.exists(self.spark, self._commit_path()):
+            return None
+        rows = self.spark.read.text(self._commit_path()).collect()
+        return int(rows[0][0]) if rows else None
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        v = self.committed()
+        if v is None:
+            if schema is None:
+                return None
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.location}/v_{v}")
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        path = f"{self.location}/v_{version}"
+        df.write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(str(version),)], "v string").coalesce(1).write.mode("overwrite").text(
+            self._commit_path()
+        )
+        return self.spark.read.parquet(path)
+
+    def is_done(self, batch_id: int) -> bool:
+        c = self.committed()
+        return c is not None and batch_id <= c
+
+
+class AppendLog:
+    """An append-only table with one folder per micro-batch.
+
+    Rewriting a batch overwrites only that batch's folder, so a replay never
+    duplicates rows; readers see the folders up to the last committed batch.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
+        self.marker = VersionedTable(spark, f"{self.location}/_log")
+
+    def is_done(self, batch_id: int) -> bool:
+        return self.marker.is_done(batch_id)
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.location}/data/batch={batch_id}")
+        self.marker.write(self.spark.createDataFrame([(batch_id,)], "b bigint"), batch_id)
+
+    def read(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        last = self.marker.committed()
+        if last is None or not storage.exists(self.spark, f"{self.location}/data"):
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(f"{self.location}/data")
+        return df.where(F.col("batch") <= last).drop("batch")
+
+
+def drop_resent_hits(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Drop copies of a hit (same ``hit_seq``) with Spark's watermarked streaming deduplication.
+
+    The watermark is on arrival time (HitTime, else EventTime), so the dedup
+    state holds only the last ``lateness`` of arrivals.
+    """
+    from pyspark.sql import functions as F
+
+    return (
+        stream.withColumn("_arrival", F.timestamp_millis(F.coalesce("HitTime", "EventTime")))
+        .where(F.col("_arrival").isNotNull())
+        .withWatermark("_arrival", lateness)
+        .dropDuplicatesWithinWatermark(["hit_seq"])
+        .drop("_arrival")
+    )
