@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopsignals.functions.runtime import ensure_on_executors
 from shopsignals.functions.joins import broadcast_bounded
 from shopsignals.operators.splits import first_fraction
 
@@ -123,6 +124,7 @@ def _cooccurrence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
     """Baskets holding both SKUs, for each unordered pair a < b that co-occurs."""
+    ensure_on_executors(baskets.sparkSession)
     sets = baskets.select(F.array_distinct("skus").alias("items"))
     partial = sets.mapInPandas(_cooccurrence, _PAIR_SCHEMA)
     return partial.groupBy("a", "b").agg(F.sum("n_ab").alias("n_ab"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopsignals.functions.runtime import ensure_on_executors
 from shopsignals.functions.time import MS_PER_DAY, ntz_millis
 
 FUNNEL = {
@@ -201,6 +202,7 @@ def embed_text(
     narrower ones zero-padded, without renormalising.
     """
     enc = encoder or hashed_ngram_encoder
+    ensure_on_executors(docs.sparkSession)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _encode(texts: pd.Series) -> pd.Series:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopsignals.functions.runtime import ensure_on_executors
 from shopsignals.operators.sampling import dense_index, hash_uniform, sample_unbought
 
 REC_COLUMNS = ["ShopMemberId", "RecommendRank", "ProductId", "Score"]
@@ -31,11 +32,10 @@ def recommend_popular(members: DataFrame, products: DataFrame, bought: DataFrame
     Each member only looks at the first ``k + b`` popularity ranks (b = SKUs
     they bought), which always hold ``min(k, unbought)`` unbought SKUs.
     """
-    ranked = dense_index(products.select("ProductId"), "ProductId", "_i")
     pop = products.select("ProductId", "purchase_count").withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("purchase_count"), F.asc("ProductId")))
     )
-    n = ranked.count()
+    n = products.count()
     bought_in = bought.join(products.select("ProductId"), "ProductId", "left_semi")
     counts = _bought_counts(members, bought_in)
     cand = counts.select(
@@ -125,6 +125,7 @@ def recommend_top_k(
     catalog as rows.
     """
     spark = user_vecs.sparkSession
+    ensure_on_executors(spark)
     indexed = dense_index(item_vecs.select("ProductId"), "ProductId", "_i").join(item_vecs, "ProductId")
     n = indexed.count()
     bought_lists = bought.groupBy("ShopMemberId").agg(F.collect_list("ProductId").alias("bought"))
