@@ -114,3 +114,9 @@ FROM sl WHERE order_time IS NOT NULL
 UNION ALL
 SELECT 'behavior_hits', hit_seq, CASE WHEN t <= TIMESTAMP '2023-10-23 12:59:04.377' THEN 'train' ELSE 'test' END
 FROM h WHERE t IS NOT NULL"""
+
+DAILY_HITS_SQL = f"""SELECT ShopId, day, behavior, count(*) AS hits FROM (
+  SELECT DISTINCT ON (hit_seq) {nid('ShopId')} AS ShopId, CAST(epoch_ms(EventTime) AS DATE) AS day,
+         coalesce(nullif(lower({tw('Behavior')}), ''), 'unknown') AS behavior
+  FROM behavior_hits WHERE {nid('ShopId')} IS NOT NULL AND EventTime IS NOT NULL
+) GROUP BY ALL"""
