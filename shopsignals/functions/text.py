@@ -2,8 +2,8 @@
 
 Exports come from CSV files and carry padding (including the ideographic
 space U+3000), empty strings and ``.0`` suffixes on numeric ids.  Spark's
-``trim`` only removes ASCII spaces, so white space is stripped with a regular
-expression over the Unicode white-space classes.
+one-argument ``trim`` only removes ASCII spaces, so white space is stripped
+with ``btrim`` over the explicit set of Unicode white-space characters.
 """
 
 from __future__ import annotations
@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space: ASCII controls, vertical tab, separators (Z*) and NEL.
-WS_CLASS = r"[\s\x{0B}\p{Z}\x{85}]"
-_TRIM_PATTERN = rf"^{WS_CLASS}+|{WS_CLASS}+$"
+# Unicode white space (the White_Space property): tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad .. hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space, ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -22,13 +27,12 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:
     """Trim, then turn an empty string into null."""
-    t = trim_ws(c)
-    return F.when(t != "", t)
+    return F.nullif(trim_ws(c), F.lit(""))
 
 
 def clean_id(c: Column | str) -> Column:
@@ -38,8 +42,7 @@ def clean_id(c: Column | str) -> Column:
 
 def clean_page_id(c: Column | str) -> Column:
     """Normalised product page id: trimmed, one trailing ``.0`` removed, empty as null."""
-    t = F.regexp_replace(trim_ws(c), r"\.0$", "")
-    return F.when(t != "", t)
+    return F.nullif(F.regexp_replace(trim_ws(c), r"\.0$", ""), F.lit(""))
 
 
 def lower_trim(c: Column | str) -> Column:

@@ -7,12 +7,13 @@ as the jobs default to.  Tests compare the Spark jobs with these queries.
 
 from __future__ import annotations
 
+from shopsignals.functions.text import WS_CHARS
+
 # Unicode white-space trim and the id cleanups, as DuckDB expressions.
-WS = r"[\s\x{0B}\p{Z}\x{85}]"
 
 
 def tw(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
+    return f"trim({expr}, '{WS_CHARS}')"
 
 
 def nid(expr: str) -> str:
