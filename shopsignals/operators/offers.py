@@ -133,7 +133,7 @@ def global_fallback_offer(pages: DataFrame, titles: DataFrame, prices: DataFrame
     p = prices.select(F.col("ProductId").alias("best_complement"), F.col("price").alias("_cp"))
     return top.join(t, "best_complement", "left").join(p, "best_complement", "left").select(
         "SalePageId", "title", "ProductId", "price", "best_complement", "best_complement_title",
-        F.coalesce("best_complement_price", "_cp").alias("best_complement_price"), "best_score",
+        F.coalesce("_cp", "best_complement_price").alias("best_complement_price"), "best_score",
     )
 
 

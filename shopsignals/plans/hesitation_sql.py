@@ -171,3 +171,56 @@ abandoned AS (
 
 CART_ABANDONMENT_SQL = f"""WITH {CART_CTES}
 SELECT ShopMemberId, SalePageId, HitTime FROM abandoned"""
+
+CATEGORY_MAP_SQL = f"""WITH {SHOP_CTE},
+{CATEGORY_MAP_CTE}
+SELECT SalePageId, ProductCategory FROM cmap"""
+
+HESITATION_TYPES_SQL = f"""WITH {HORIZONTAL_CTES},
+vf AS (
+  SELECT ShopId, ShopMemberId, session_id, SalePageId, max(EventTime) - min(EventTime) AS stay_ms, count(*) AS views
+  FROM sess GROUP BY ALL
+),
+base AS (SELECT SalePageId, count(*) AS sample_count, sum(stay_ms) AS ssum FROM vf GROUP BY SalePageId HAVING count(*) >= 5),
+vt AS (
+  SELECT v.ShopMemberId, v.session_id, v.SalePageId FROM vf v JOIN base b USING (SalePageId)
+  WHERE v.stay_ms > 0 AND (v.stay_ms * b.sample_count * 2 > 3 * b.ssum OR v.views >= 3)
+),
+hz AS (
+  SELECT ShopMemberId, session_id, hesitation_salepage_ids FROM hf
+  WHERE unique_category_count BETWEEN 1 AND 5 AND unique_salepage_count >= 5
+    AND top_category_unique_salepage_count * 4 > unique_salepage_count * 3
+    AND dn > 0 AND dsum >= 15000 * dn AND dsum <= 45000 * dn
+),
+cart AS (
+  SELECT ShopMemberId, SalePageId, HitTime, behavior FROM hits
+  WHERE ShopMemberId IS NOT NULL AND SalePageId IS NOT NULL AND HitTime IS NOT NULL AND behavior IN ('add', 'purchase')
+),
+abandoned AS (
+  SELECT DISTINCT a.ShopMemberId, a.SalePageId, a.HitTime FROM cart a
+  WHERE a.behavior = 'add' AND NOT EXISTS (
+    SELECT 1 FROM cart p WHERE p.behavior = 'purchase' AND p.ShopMemberId = a.ShopMemberId
+      AND p.SalePageId = a.SalePageId AND p.HitTime BETWEEN a.HitTime AND a.HitTime + 86400000)
+),
+style AS (
+  SELECT ShopMemberId, session_id, unnest(string_split(hesitation_salepage_ids, '|')) AS page,
+         unnest(range(0, len(string_split(hesitation_salepage_ids, '|')))) AS pos
+  FROM hz
+),
+r AS (
+  SELECT ShopMemberId, 1 AS prio, session_id AS k1, CAST(pos AS BIGINT) AS k2, '' AS k3, page FROM style
+  UNION ALL SELECT ShopMemberId, 2, '', HitTime, SalePageId, SalePageId FROM abandoned
+  UNION ALL SELECT ShopMemberId, 3, session_id, 0, SalePageId, SalePageId FROM vt
+),
+win AS (SELECT ShopMemberId, min(prio) AS w FROM r GROUP BY ShopMemberId),
+firsts AS (
+  SELECT * FROM (
+    SELECT r.ShopMemberId, r.page, r.k1, r.k2, r.k3,
+           row_number() OVER (PARTITION BY r.ShopMemberId, r.page ORDER BY r.k1, r.k2, r.k3) AS rn
+    FROM r JOIN win USING (ShopMemberId) WHERE r.prio = win.w AND r.page IS NOT NULL AND r.page <> ''
+  ) WHERE rn = 1
+)
+SELECT w.ShopMemberId,
+  CASE w.w WHEN 1 THEN '款式猶豫' WHEN 2 THEN '價格猶豫' ELSE '規格猶豫' END AS hesitation_type,
+  coalesce((SELECT list(f.page ORDER BY f.k1, f.k2, f.k3, f.page) FROM firsts f WHERE f.ShopMemberId = w.ShopMemberId), []) AS pages
+FROM win w"""

@@ -186,3 +186,17 @@ SELECT p.ShopMemberId, p.ProductId AS MainProduct, t.complementary_product_id AS
        p.RecommendRank AS rank, CAST(t.cr AS INTEGER) AS complement_rank, p.Score AS RecommendationScore,
        t.lift AS Lift, t.confidence AS Confidence
 FROM popular p JOIN top t ON t.target_product_id = p.ProductId"""
+
+MEMBER_MAIN_PRODUCTS_SQL = f"""WITH {SPLIT_CTES},
+rel AS (WITH {RULE_LINE_CTES} SELECT * FROM relations),
+top AS (
+  SELECT * FROM (
+    SELECT target_product_id, complementary_product_id,
+           row_number() OVER (PARTITION BY target_product_id ORDER BY confidence DESC, complementary_product_id) AS cr
+    FROM rel
+  ) WHERE cr <= 3
+),
+b AS (SELECT p.ShopMemberId, p.ProductId AS MainProduct, p.RecommendRank AS rank, t.cr FROM popular p JOIN top t ON t.target_product_id = p.ProductId),
+f AS (SELECT ShopMemberId, MainProduct, min(rank) AS r FROM b GROUP BY ALL)
+SELECT ShopMemberId, CAST(row_number() OVER (PARTITION BY ShopMemberId ORDER BY r, MainProduct) AS INTEGER) AS position, MainProduct
+FROM f"""

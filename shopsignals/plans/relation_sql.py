@@ -154,3 +154,71 @@ FROM (
                SaleProductDescShortContent, updated_at FROM sale_pages)
   WHERE SalePageId IS NOT NULL GROUP BY SalePageId
 )"""
+
+OFFER_CTES = f"""{RULE_LINE_CTES},
+sides AS (
+  SELECT target_product_id AS pid, target_title AS title, target_price AS price, score, target_product_id AS t,
+         complementary_product_id AS c, 0 AS side FROM relations
+  UNION ALL
+  SELECT complementary_product_id, complementary_title, complementary_price, score, target_product_id,
+         complementary_product_id, 1 FROM relations
+),
+titles AS (
+  SELECT p.pid AS ProductId, coalesce(x.title, p.pid) AS title
+  FROM (SELECT DISTINCT pid FROM sides) p
+  LEFT JOIN (
+    SELECT pid, title FROM (
+      SELECT pid, title, row_number() OVER (PARTITION BY pid ORDER BY score DESC, t, c, side) AS rn
+      FROM sides WHERE title IS NOT NULL
+    ) WHERE rn = 1
+  ) x USING (pid)
+),
+prices AS (
+  SELECT pid AS ProductId, price FROM (
+    SELECT pid, price, row_number() OVER (PARTITION BY pid ORDER BY score DESC, t, c, side) AS rn
+    FROM sides WHERE price IS NOT NULL
+  ) WHERE rn = 1
+),
+pranked AS (
+  SELECT *, row_number() OVER (PARTITION BY target_salepage_id
+                               ORDER BY score DESC, target_product_id, complementary_product_id) AS rn
+  FROM relations
+  WHERE target_title IS NOT NULL AND complementary_title IS NOT NULL AND target_salepage_id IS NOT NULL
+),
+pages AS (
+  SELECT target_salepage_id AS SalePageId,
+    max(target_title) FILTER (WHERE rn = 1) AS title,
+    max(target_product_id) FILTER (WHERE rn = 1) AS ProductId,
+    max(target_price) FILTER (WHERE rn = 1) AS price,
+    count(*) AS rule_count,
+    list(complementary_product_id ORDER BY rn) AS complements,
+    max(complementary_product_id) FILTER (WHERE rn = 1) AS best_complement,
+    max(score) FILTER (WHERE rn = 1) AS best_score
+  FROM pranked GROUP BY target_salepage_id
+)"""
+
+PRODUCT_TITLES_SQL = f"""WITH {OFFER_CTES}
+SELECT ProductId, title FROM titles"""
+
+PRODUCT_PRICES_SQL = f"""WITH {OFFER_CTES}
+SELECT ProductId, price FROM prices"""
+
+PAGE_CATALOG_SQL = f"""WITH {OFFER_CTES}
+SELECT * FROM pages"""
+
+GLOBAL_FALLBACK_OFFER_SQL = f"""WITH {OFFER_CTES}
+SELECT p.SalePageId, p.title, p.ProductId, p.price, p.best_complement, t.title AS best_complement_title,
+       pr.price AS best_complement_price, p.best_score
+FROM pages p LEFT JOIN titles t ON t.ProductId = p.best_complement LEFT JOIN prices pr ON pr.ProductId = p.best_complement
+ORDER BY p.best_score DESC, p.ProductId, p.best_complement
+LIMIT 1"""
+
+RELATION_CATALOG_SQL = f"""WITH {RULE_LINE_CTES},
+by_target AS (
+  SELECT *, row_number() OVER (PARTITION BY target_product_id ORDER BY score DESC, complementary_product_id) AS rn
+  FROM relations
+)
+SELECT target_product_id, max(target_title) FILTER (WHERE rn = 1) AS target_title,
+       list(complementary_product_id ORDER BY rn) AS complements, count(*) AS complement_count,
+       max(complementary_product_id) FILTER (WHERE rn = 1) AS best, max(score) FILTER (WHERE rn = 1) AS best_score
+FROM by_target GROUP BY target_product_id"""

@@ -26,6 +26,8 @@ def con(mid_dir):
         (J.cart_abandonment, Q.CART_ABANDONMENT_SQL, 1),
         (J.overall_average_stay, Q.OVERALL_AVERAGE_STAY_SQL, 1),
         (J.product_stay_baseline, Q.PRODUCT_STAY_BASELINE_SQL, 1),
+        (J.category_map, Q.CATEGORY_MAP_SQL, 100),
+        (J.hesitation_types, Q.HESITATION_TYPES_SQL, 100),
     ],
     ids=lambda x: getattr(x, "__name__", None) if callable(x) else None,
 )
