@@ -24,51 +24,94 @@ TIERS = (DAY_US, SECOND_US, 1)
 NULL_BUCKET = 2**62
 
 
-def _locate(df: DataFrame, v: Column, rank: int, tiers=TIERS) -> tuple[int | None, int]:
-    """Value of the ``rank``-th (0-based) row by ``v`` ascending, nulls last.
+SMALL_BUCKET = 100_000
+
+
+def _locate_many(
+    df: DataFrame, v: Column, ranks: list[int], tiers=TIERS, first_counts: list[tuple[int, int]] | None = None
+) -> tuple[list[tuple[int | None, int]], int]:
+    """Values at several 0-based ranks of ``v`` ascending (nulls last), and the row count.
 
-    Returns ``(value, rank_within_value)``: the value (None when the rank
-    falls among nulls) and how many rows with that value precede the rank.
+    Each pass counts rows per bucket over the buckets still holding a wanted
+    rank; all ranks share the passes.  When the buckets left are small, the
+    search goes straight to exact values.  ``first_counts`` may hold the
+    first tier's (bucket, count) rows when the caller already has them.
+    Returns, per rank, the value (None among nulls) and how many rows with
+    that value precede the rank.
     """
-    lo = hi = None
-    rem = rank
-    is_null_region = False
-    for width in tiers:
+    state = [{"lo": None, "hi": None, "rem": r, "done": False, "val": None} for r in ranks]
+    total = None
+    level = 0
+    while level < len(tiers):
+        width = tiers[level]
+        live = [st for st in state if not st["done"]]
+        if not live:
+            break
         scope = df
-        if lo is not None:
-            scope = df.where((v >= lo) & (v < hi))
+        ranges = {(st["lo"], st["hi"]) for st in live}
+        if None not in {r[0] for r in ranges}:
+            cond = None
+            for lo, hi in ranges:
+                c = (v >= lo) & (v < hi)
+                cond = c if cond is None else (cond | c)
+            scope = df.where(cond)
         bucket = F.coalesce(F.floor(v / F.lit(width)), F.lit(NULL_BUCKET))
-        counts = scope.groupBy(bucket.alias("b")).count().orderBy("b").collect()
-        cum = 0
-        chosen = None
-        for b, c in counts:
-            if rem < cum + c:
-                chosen = b
-                break
-            cum += c
-        if chosen is None:
-            raise ValueError(f"rank {rank} is past the end of the data")
-        rem -= cum
-        if chosen == NULL_BUCKET:
-            is_null_region = True
-            break
-        lo, hi = chosen * width, (chosen + 1) * width
-    return (None if is_null_region else lo), rem
+        if level == 0 and first_counts is not None:
+            counts = sorted(first_counts)
+        else:
+            counts = [(r["b"], r["count"]) for r in scope.groupBy(bucket.alias("b")).count().orderBy("b").collect()]
+        if total is None:
+            total = sum(int(c) for _, c in counts)
+        for st in live:
+            lo_b = None if st["lo"] is None else st["lo"] // width
+            hi_b = None if st["hi"] is None else st["hi"] // width
+            cum, chosen, size = 0, None, 0
+            for b, c in counts:
+                if lo_b is not None and not (lo_b <= b < max(hi_b, lo_b + 1)):
+                    continue
+                if st["rem"] < cum + c:
+                    chosen, size = b, c
+                    break
+                cum += c
+            if chosen is None:
+                raise ValueError("rank is past the end of the data")
+            st["rem"] -= cum
+            if chosen == NULL_BUCKET:
+                st["done"], st["val"] = True, None
+            elif width == 1:
+                st["done"], st["val"] = True, chosen
+            else:
+                st["lo"], st["hi"], st["size"] = chosen * width, (chosen + 1) * width, size
+        live = [st for st in state if not st["done"]]
+        if live and all(st.get("size", SMALL_BUCKET + 1) <= SMALL_BUCKET for st in live):
+            level = len(tiers) - 1
+        else:
+            level += 1
+    return [(st["val"], st["rem"]) for st in state], (total or 0)
+
+
+def _locate(df: DataFrame, v: Column, rank: int, tiers=TIERS) -> tuple[int | None, int]:
+    """Value of the ``rank``-th (0-based) row by ``v`` ascending, nulls last (see :func:`_locate_many`)."""
+    return _locate_many(df, v, [rank], tiers)[0][0]
 
 
 def exact_quantile_micros(df: DataFrame, micros: Column, q: float) -> int | None:
     """Linearly interpolated quantile ``q`` of non-null ``micros`` (positions 0..n-1)."""
     vals = df.where(micros.isNotNull())
-    n = vals.count()
+    day = F.floor(micros / F.lit(DAY_US))
+    hist = [(int(r["b"]), int(r["count"])) for r in vals.groupBy(day.alias("b")).count().collect()]
+    n = sum(c for _, c in hist)
     if n == 0:
         return None
     pos = q * (n - 1)
     lo_rank = math.floor(pos)
     frac = pos - lo_rank
-    v_lo, _ = _locate(vals, micros, lo_rank)
-    if frac == 0 or lo_rank + 1 >= n:
+    ranks = [lo_rank] if frac == 0 or lo_rank + 1 >= n else [lo_rank, lo_rank + 1]
+    found, _ = _locate_many(vals, micros, ranks, first_counts=hist)
+    v_lo = found[0][0]
+    if len(found) == 1:
         return v_lo
-    v_hi, _ = _locate(vals, micros, lo_rank + 1)
+    v_hi = found[1][0]
     return int(math.floor(v_lo + frac * (v_hi - v_lo)))
 
 
@@ -115,14 +158,16 @@ def first_fraction(
     other line is classified by comparing its time with the boundary.
     Returns the lines with a boolean ``train`` column, n and the kept count.
     """
-    n = lines.count()
-    m = int(math.floor(fraction * n))
     us = ntz_micros(time_col)
+    day = F.coalesce(F.floor(us / F.lit(DAY_US)), F.lit(NULL_BUCKET))
+    hist = [(int(r["b"]), int(r["count"])) for r in lines.groupBy(day.alias("b")).count().collect()]
+    n = sum(c for _, c in hist)
+    m = int(math.floor(fraction * n))
     if m == 0:
         return lines.withColumn("train", F.lit(False)), n, m
     if m >= n:
         return lines.withColumn("train", F.lit(True)), n, m
-    boundary, need = _locate(lines, us, m - 1)
+    (boundary, need), = _locate_many(lines, us, [m - 1], first_counts=hist)[0]
     # Rows tied with the boundary value; the last kept one is number need + 1.
     same = us.isNull() if boundary is None else (us == F.lit(boundary))
     before = us.isNotNull() if boundary is None else (us < F.lit(boundary))
