@@ -59,20 +59,37 @@ def replace_table(
     partition_by: list[str] | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` as Parquet, replacing any earlier run, and read it back.
+    """Write ``df`` as the new current version of table ``name`` and read it back.
 
-    Reading the written table back cuts the lineage, so later stages and
-    retries start from durable files rather than recomputing the whole plan.
+    Each write goes to a fresh version folder and then moves the table's
+    ``_current`` pointer, so a rerun replaces the table's contents (readers of
+    the pointer see only the new rows) while DataFrames returned by earlier
+    runs keep reading their own files.  Reading the written table back cuts
+    the lineage, so later stages and retries start from durable files.
     """
+    import uuid
+
     spark = df.sparkSession
-    path = table_location(spark, name, root)
+    base = table_location(spark, name, root)
+    version = f"version-{uuid.uuid4().hex[:16]}"
+    path = f"{base}/{version}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{base}/_current")
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_table_version(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """The current version of a table written by :func:`replace_table`."""
+    base = table_location(spark, name, root)
+    rows = spark.read.text(f"{base}/_current").collect()
+    if not rows:
+        raise FileNotFoundError(base)
+    return spark.read.parquet(f"{base}/{rows[0][0]}")
+
+
 def write_json_report(df: DataFrame, name: str, root: str | None = None) -> str:
     """Write a small report as one JSON-lines file set, replacing earlier runs."""
     spark = df.sparkSession

@@ -138,7 +138,9 @@ def test_standardize_worked_case(spark):
 
 def test_interaction_index_is_gapless(spark, mid_dir):
     inter = J.interaction_index(spark, mid_dir)
-    users = inter.sparkSession.read.parquet(inter.sparkSession.conf.get("spark.shopsignals.outputDir") + "/user_index")
+    from shopsignals.sources.storage import read_table_version
+
+    users = read_table_version(inter.sparkSession, "user_index")
     idx = sorted(r.user_index for r in users.collect())
     assert idx == list(range(len(idx)))
     assert inter.where("label = 0").count() > 0 and inter.where("label = 1").count() > 0
