@@ -17,7 +17,7 @@ from shopsignals.functions.runtime import ensure_on_executors
 from shopsignals.llm.tables import keep
 from shopsignals.llm.vectors import best, matrix, pairs_of_blocks, usable
 
-#: Vectors sampled as pivots; a place in an order of 256 fits a byte.
+#: Vectors sampled as pivots, 256 at most: a place fits a byte and a sum of gaps two.
 PIVOTS = 256
 #: Vectors drawn for each pivot, and the cosine from which one of two is left out.
 SAMPLED = 8
@@ -72,11 +72,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, pivots: in
         files, places = postings(units, own), postings(asked, own)
         ids, out = shard.vec_id.to_numpy(), []
         for i, query in enumerate(block.vec_id.to_numpy()):
-            gaps = np.zeros(len(ids), np.int64)
+            gaps = np.zeros(len(ids), np.uint16)
             for posted, place in zip(files, places[:, i], strict=True):
                 gaps += np.maximum(posted, place) - np.minimum(posted, place)
             # The row number breaks ties, so that of equal vectors the smaller ids are kept.
-            gaps = gaps * len(ids) + np.arange(len(ids))
+            gaps = gaps.astype(np.int64) * len(ids) + np.arange(len(ids))
             gaps[ids == query] = np.iinfo(np.int64).max
             near = np.argpartition(gaps, reranked)[:reranked] if len(ids) > reranked else np.arange(len(ids))
             near = np.sort(near[ids[near] != query])

@@ -164,6 +164,13 @@ def text_score(scores: np.ndarray) -> tuple[float, list[tuple[int, int, float]]]
     return float(1 / (1 + np.exp(-min(evidence, 700.0)))), strong
 
 
+def text_scores(texts: words.Texts, model: list[tuple[np.ndarray, ...]]) -> list[tuple[float, list[tuple[int, int, float]]]]:
+    levels, firsts = features(texts)
+    scores = word_scores(levels, model)
+    spare_repeats(scores, levels[-1], firsts)
+    return [text_score(scores[a:b]) for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
+
+
 SCORED = "score double, passages array<struct<first:int,end:int,score:double>>"
 
 
@@ -180,10 +187,7 @@ def score(docs: DataFrame, model: list[tuple[np.ndarray, ...]], name: str = "doc
         kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
         for batch in batches:
             for texts in words.slices(batch.column("text")):
-                levels, firsts = features(texts)
-                scores = word_scores(levels, shared.value)
-                spare_repeats(scores, levels[-1], firsts)
-                out = [text_score(scores[a:b]) for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
+                out = text_scores(texts, shared.value)
                 own = batch.column(name).slice(texts.first, len(out))
                 spans = [[dict(zip(("first", "end", "score"), p, strict=True)) for p in s] for _, s in out]
                 yield pa.RecordBatch.from_arrays([own, pa.array([s for s, _ in out], pa.float64()), pa.array(spans, kind)], [name, "score", "passages"])
@@ -191,6 +195,18 @@ def score(docs: DataFrame, model: list[tuple[np.ndarray, ...]], name: str = "doc
     return rows.mapInArrow(scan, f"{name} {rows.schema[name].dataType.simpleString()}, {SCORED}")
 
 
+def reject_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score stays below ``REJECT_SCORE``; learns from ``labels``."""
+    shared = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fine = [s < REJECT_SCORE for texts in words.slices(batch.column("text")) for s, _ in text_scores(texts, shared.value)]
+            yield batch.filter(pa.array(fine, pa.bool_()))
+
+    return docs.mapInArrow(sift, docs.schema)
+
+
 def corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity: doc_id, held_out, score, predicted and its toxic passages."""
     docs = documents(spark, data_dir)

@@ -42,8 +42,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column and the bounds of its rows; a null is an empty text."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of a text (as UTF-8) or binary column and the bounds of its rows; a null is an empty text."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), bounds
