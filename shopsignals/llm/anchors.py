@@ -25,11 +25,12 @@ _inverse = np.ones(1, np.uint64)
 
 
 class Runs(NamedTuple):
-    """Per run: text, first and last window, hash of the anchor, and hash of all bytes with the anchor's place among them."""
+    """Per run: text, first and last window, place and hash of the anchor, and hash of all bytes with the anchor's place among them."""
 
     text: np.ndarray
     first: np.ndarray
     last: np.ndarray
+    place: np.ndarray
     anchor: np.ndarray
     whole: np.ndarray
 
@@ -70,7 +71,7 @@ def runs(texts: words.Texts) -> Runs:
     data, bounds = texts.data, texts.bounds
     if len(data) < LENGTH:
         none = np.zeros(0, np.int64)
-        return Runs(none, none, none, none.view(np.uint64), none.view(np.uint64))
+        return Runs(none, none, none, none, none.view(np.uint64), none.view(np.uint64))
     hasher = Hasher(data)
     low = np.uint64((1 << len(data).bit_length()) - 1)
     grams = hasher.every(GRAM)
@@ -84,4 +85,4 @@ def runs(texts: words.Texts) -> Runs:
     text, first, last = text[own], starts[own], last[own]
     anchor = place[first]
     whole = words.mix(hasher.of(first, last + LENGTH) + (anchor - first).astype(np.uint64))
-    return Runs(text, first - bounds[text], last - bounds[text], grams[anchor], whole)
+    return Runs(text, first - bounds[text], last - bounds[text], anchor - bounds[text], grams[anchor], whole)

@@ -4,8 +4,8 @@ Windows of 400 bytes can only be equal if they share their anchor, so texts are
 cut into runs of windows with one anchor. A run that occurs again as a whole is repeated throughout.
 Runs that share an anchor but differ somewhere are laid out in shards, and a suffix array of
 each shard, built by induced sorting, shows which of their windows occur twice. Where very many runs
-share an anchor they are dealt to several shards, and windows found only once in a shard are
-matched across shards by hash.
+share an anchor they are dealt to several shards, and the different windows of each shard are
+matched with those of the others by hash.
 """
 
 from __future__ import annotations
@@ -24,9 +24,12 @@ from shopsignals.llm.suffixes import repeated
 from shopsignals.llm.tables import documents, keep
 
 #: Runs with one anchor that go to one shard, and bytes of a shard, about.
-TOGETHER = 256
+TOGETHER = 1024
 SHARD_BYTES = 1 << 20
 TEXT = "coalesce(text, '')"
+#: Windows that are matched across shards together, by the bytes they all cover.
+BLOCK = 16
+MATCHED = ["text_key", "first", "last", "core", "windows"]
 
 
 def batch_of(**columns: np.ndarray) -> pa.RecordBatch:
@@ -38,7 +41,7 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in words.slices(batch.column("text")):
             own = runs(texts)
             key = batch.column("text_key").to_numpy()[texts.first + own.text]
-            yield batch_of(text_key=key, first=own.first, last=own.last, anchor=own.anchor.view(np.int64), whole=own.whole.view(np.int64))
+            yield batch_of(text_key=key, first=own.first, last=own.last, place=own.place, anchor=own.anchor.view(np.int64), whole=own.whole.view(np.int64))
 
 
 def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,13 +51,13 @@ def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, wanted in enumerate(batch.column("runs").to_pylist()):
             text = data[bounds[i] : bounds[i + 1]]
             body = [text[r["first"] : r["last"] + LENGTH].tobytes() for r in wanted]
-            names = ["anchor", "shard", "shards", "first"]
+            names = ["anchor", "shard", "shards", "first", "place"]
             key = pa.array([batch.column("text_key")[i].as_py()] * len(wanted), pa.int64())
             yield pa.RecordBatch.from_arrays([key, *(pa.array([r[n] for r in wanted], pa.int64()) for n in names), pa.array(body, pa.binary())], ["text_key", *names, "body"])
 
 
 def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of repeated windows among the runs of one partition, and single windows of runs dealt to several."""
+    """Stretches of repeated windows among the runs of one partition, and one of each window of runs dealt to several, in blocks."""
     table = pa.Table.from_batches(found) if (found := list(batches)) else None
     if not table:
         return
@@ -63,39 +66,51 @@ def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     run = np.repeat(np.arange(len(key)), np.diff(bounds))
     place = np.arange(len(data))
     valid = place <= bounds[run + 1] - LENGTH
-    twice = repeated(data, valid, LENGTH)
+    twice, later = repeated(data, valid, LENGTH)
     starts = np.flatnonzero(twice & ~(np.append(False, twice[:-1]) & np.append(False, run[1:] == run[:-1])))
     ends = np.flatnonzero(twice & ~(np.append(twice[1:], False) & np.append(run[1:] == run[:-1], False)))
     at = run[starts]
-    yield batch_of(text_key=key[at], first=first[at] + starts - bounds[at], last=first[at] + ends - bounds[at], window=np.zeros(len(at), np.int64))
-    once = np.flatnonzero(valid & ~twice & (shards[run] > 1))
+    same = pa.array([[]] * len(at), pa.list_(pa.int64()))
+    columns = [pa.array(key[at]), pa.array(first[at] + starts - bounds[at]), pa.array(first[at] + ends - bounds[at]), pa.array(np.zeros(len(at), np.int64)), same]
+    yield pa.RecordBatch.from_arrays(columns, MATCHED)
+    once = np.flatnonzero(valid & ~later & (shards[run] > 1))
     if len(once):
-        at, windows = run[once], Hasher(data).every(LENGTH)[once].view(np.int64)
-        own = first[at] + once - bounds[at]
-        yield batch_of(text_key=key[at], first=own, last=own, window=windows)
+        at, hasher = run[once], Hasher(data)
+        anchor = bounds[at] + (table.column("place").to_numpy() - first)[at]
+        # Blocks lie alike around equal anchors, so equal windows are in blocks with equal cores.
+        block = (anchor - once) // BLOCK
+        heads = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (np.diff(once) > 1) | (at[1:] != at[:-1])))
+        core = (anchor - BLOCK * block)[heads]
+        core = hasher.of(core, core + LENGTH - BLOCK + 1).view(np.int64) | 1
+        windows = pa.ListArray.from_arrays(pa.array(np.append(heads, len(once)), pa.int32()), pa.array(hasher.every(LENGTH)[once].view(np.int64)))
+        own = (first[at] + once - bounds[at])[heads]
+        yield pa.RecordBatch.from_arrays([pa.array(key[at[heads]]), pa.array(own), pa.array(own), pa.array(core), windows], MATCHED)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """All 400-byte windows that start more than once: text_key (a hash of the text) and an array of first and last starts."""
     texts = docs.select(F.expr(f"xxhash64({TEXT})").alias("text_key"), F.expr(TEXT).alias("text")).filter(F.octet_length("text") >= LENGTH)
-    found = keep(texts.mapInArrow(find_runs, "text_key long, first long, last long, anchor long, whole long"))
-    place = F.struct("text_key", "first", "last")
-    kinds = keep(found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place")))
+    found = keep(texts.mapInArrow(find_runs, "text_key long, first long, last long, place long, anchor long, whole long"))
+    one = F.min(F.struct("text_key", "first", "last", "place")).alias("one")
+    kinds = keep(found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), one))
     again = found.join(kinds.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("text_key", "first", "last")
 
     crowds = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     shards = F.ceil(F.col("kinds") / TOGETHER)
-    open_runs = kinds.join(crowds, "anchor").select("anchor", F.pmod("whole", shards).alias("shard"), shards.alias("shards"), "place.*")
+    open_runs = kinds.join(crowds, "anchor").select("anchor", F.pmod("whole", shards).alias("shard"), shards.alias("shards"), "one.*")
     open_runs = keep(open_runs)
     size = open_runs.agg(F.sum(F.col("last") - F.col("first") + LENGTH)).first()[0] or 0
-    wanted = open_runs.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "shard", "shards", "first", "last")).alias("runs"))
+    wanted = open_runs.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "shard", "shards", "first", "last", "place")).alias("runs"))
     one_each = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-    laid = one_each.join(wanted, "text_key").mapInArrow(lay_out, "text_key long, anchor long, shard long, shards long, first long, body binary")
+    laid = one_each.join(wanted, "text_key").mapInArrow(lay_out, "text_key long, anchor long, shard long, shards long, first long, place long, body binary")
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // SHARD_BYTES))
-    matched = keep(laid.repartition(parts, "anchor", "shard").mapInArrow(match, "text_key long, first long, last long, window long"))
-    single = matched.filter("window <> 0")
-    across = single.join(single.groupBy("window").count().filter("count > 1"), "window")
-    stretches = again.unionByName(matched.filter("window = 0").drop("window")).unionByName(across.select("text_key", "first", "last"))
+    matched = keep(laid.repartition(parts, "anchor", "shard").mapInArrow(match, "text_key long, first long, last long, core long, windows array<long>"))
+    blocks = matched.filter("core <> 0")
+    shared = blocks.join(blocks.groupBy("core").count().filter("count > 1").select("core"), "core")
+    single = shared.select("text_key", "first", F.posexplode("windows").alias("step", "window"))
+    across = single.join(single.groupBy("window").count().filter("count > 1").select("window"), "window")
+    across = across.select("text_key", (F.col("first") + F.col("step")).alias("first"), (F.col("first") + F.col("step")).alias("last"))
+    stretches = again.unionByName(matched.filter("core = 0").select("text_key", "first", "last")).unionByName(across)
     return stretches.distinct().groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("repeats"))
 
 

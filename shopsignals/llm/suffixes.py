@@ -91,8 +91,8 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return induce(text, small, places[order_names(names[places], depth // 2 + 1)])[1:]
 
 
-def repeated(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
-    """Which of the valid places start ``length`` bytes that also start at another valid place.
+def repeated(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the valid places start ``length`` bytes that also start at another valid place, and which of them are not the first to do so.
 
     Neighbours in the suffix array share the longest prefixes; of those only whether they reach ``length`` counts.
     """
@@ -100,6 +100,6 @@ def repeated(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
     array = array[valid[array]]
     windows = Hasher(data).every(length)[array]
     same = windows[1:] == windows[:-1]
-    out = np.zeros(len(data), bool)
-    out[array[1:][same]] = out[array[:-1][same]] = True
-    return out
+    twice, later = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    twice[array[1:][same]] = twice[array[:-1][same]] = later[array[1:][same]] = True
+    return twice, later
