@@ -34,12 +34,17 @@ from shopsignals.llm.tables import documents, keep
 SHINGLE = 5
 #: Percent of the union that two linked sets share at least.
 LEAST = 75
-SKETCH = 128
-#: Of a full sketch's shingles, how many a similar pair shares at least (a binomial tail of 1e-11 for 128 draws at 0.75).
-SHARED = 56
+SKETCH = 64
+#: Of a full sketch's shingles, how many a similar pair shares at least (a binomial tail of 1e-11 for 64 draws at 0.75).
+SHARED = 22
 #: The smallest hashes of similar sets agree so often that a text sharing none of so many has no partner (a chance of 1e-15).
 FIRST = 24
-REGION = 256
+#: Of the cells with more than ``CROWD`` sets, how many a set is in at most (a pair misses all with a chance of 1e-9), and
+#: how many of those are joined at first.
+WIDE = 16
+TRIED = 2
+CROWD = 256
+REGION = 512
 PIVOTS = 8
 TEXT_KEY = "xxhash64(coalesce(text, ''))"
 ROW_KEY = "xxhash64(doc_id, coalesce(text, ''))"
@@ -84,35 +89,38 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cells(sets: DataFrame) -> DataFrame:
-    """The cells in which similar sets meet: cell, set_key. Sets that can't have a partner are in none."""
+    """The cells in which similar sets meet: cell, set_key, turn (how many larger cells the set is in before it) and regions. Sets that can't have a partner are in none."""
     first = sets.select("set_key", F.explode(F.slice("sketch", 1, FIRST)).alias("shingle"))
     shared = first.join(first.groupBy("shingle").count().filter("count > 1"), "shingle").select("set_key").distinct()
     near = keep(sets.join(shared, "set_key"))
     every = near.select("set_key", F.explode("sketch").alias("shingle"))
     held = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
     # Shingles of one set alone come first in the order; only their number matters.
-    ordered = every.join(held, "shingle").groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("common"))
+    ordered = every.join(held, "shingle").groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct(F.least("held", F.lit(CROWD + 1)).alias("held"), "shingle"))).alias("common"))
     need = F.when(F.col("size") <= SKETCH, F.ceil(F.col("size") * LEAST / 100)).otherwise(F.lit(SHARED))
     upto = F.greatest(F.size("common") - need + 1, F.lit(0)).cast("int")
-    keys = keep(near.join(ordered, "set_key").select("set_key", F.explode(F.slice("common", F.lit(1), upto)["shingle"]).alias("shingle")))
+    first_few = near.join(ordered, "set_key").select("set_key", F.slice("common", F.lit(1), upto).alias("common"))
+    rare = F.filter("common", lambda x: x["held"] <= CROWD)
+    # Widely held shingles are in order of hash, so a similar set lacks each of them with a chance of 1/4 at most.
+    wide = F.slice(F.filter("common", lambda x: x["held"] > CROWD), 1, WIDE)
+    keys = first_few.select("set_key", F.explode(F.concat(F.transform(rare, lambda x: F.struct(F.lit(0).alias("turn"), x["shingle"].alias("shingle"))), F.transform(wide, lambda x, i: F.struct(i.alias("turn"), x["shingle"].alias("shingle"))))).alias("key"))
+    keys = keep(keys.select("set_key", "key.*"))
     members = keys.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).alias("who")).filter("n > 1")
     # Shingles held by exactly the same sets name one cell.
     named = members.groupBy("n", "who").agg(F.min("shingle").alias("shingle"))
-    return keys.join(named, "shingle").select(F.col("shingle").alias("cell"), "set_key", F.ceil(F.col("n") / REGION).cast("int").alias("regions"))
+    return keys.join(named, "shingle").select(F.col("shingle").alias("cell"), "set_key", "turn", F.ceil(F.col("n") / REGION).cast("int").alias("regions"))
 
 
-def similar(a: np.ndarray, others: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many elements of the sorted set ``a`` each of the other sets holds."""
-    at = np.minimum(np.searchsorted(a, others), len(a) - 1)
-    return np.add.reduceat(a[at] == others, bounds[:-1]) if len(others) else np.zeros(len(bounds) - 1, np.int64)
+def join_region(values: np.ndarray, size: np.ndarray, apart: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect whatever is similar among non-empty sets, as pairs of their numbers.
 
-
-def join_region(sets: list[np.ndarray], apart: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect whatever is similar among the sets, as pairs of their numbers.
-
-    With ``apart``, only pairs with one of the marked sets are looked for.
+    ``values`` holds the sets' elements end to end, ``size`` how many each has. With ``apart``, only pairs with one
+    of the marked sets are looked for.
     """
-    size = np.array([len(s) for s in sets])
+    # Elements numbered from 0, so that marking those of one set tells which elements of the others it shares.
+    numbers = np.unique(values, return_inverse=True)[1].astype(np.int32)
+    sets = np.split(numbers, np.cumsum(size)[:-1])
+    marked = np.zeros(len(numbers), bool)
     label, links, pivots = np.arange(len(sets)), [], []
     order = np.arange(len(sets)) if apart is None else np.flatnonzero(apart)
     done = np.zeros(len(sets), bool)
@@ -125,7 +133,9 @@ def join_region(sets: list[np.ndarray], apart: np.ndarray | None = None) -> list
         rows = np.flatnonzero(open_)
         if not len(rows):
             continue
-        both = similar(sets[i], np.concatenate([sets[j] for j in rows]), np.append(0, np.cumsum(size[rows])))
+        marked[sets[i]] = True
+        both = np.add.reduceat(marked[np.concatenate([sets[j] for j in rows])], np.cumsum(size[rows]) - size[rows], dtype=np.int64)
+        marked[sets[i]] = False
         union = size[rows] + size[i] - both
         for j in rows[100 * both >= LEAST * union].tolist():
             links.append((i, j))
@@ -157,9 +167,9 @@ def join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each region; its rows come one after another."""
 
     def flush(keys: list[int], sets: list[bytes], other: list[bool]) -> pa.RecordBatch:
-        raw = [np.frombuffer(s, np.uint8).reshape(-1, 5) for s in sets]
-        whole = [np.pad(r, ((0, 0), (0, 3))).view(np.uint64).ravel() for r in raw]
-        found = join_region(whole, np.array(other) if any(other) else None)
+        raw = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, 5)
+        values = np.pad(raw, ((0, 0), (0, 3))).view(np.uint64).ravel()
+        found = join_region(values, np.array([len(s) // 5 for s in sets]), np.array(other) if any(other) else None)
         return pa.RecordBatch.from_arrays([pa.array([keys[i] for i, _ in found], pa.int64()), pa.array([keys[j] for _, j in found], pa.int64())], ["a", "b"])
 
     at, keys, sets, other = None, [], [], []
@@ -201,12 +211,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     region = F.pmod(F.xxhash64("set_key"), F.col("regions")).cast("int")
     inner = met.select("cell", region.alias("region"), F.lit(False).alias("other"), "set_key", "text_key")
+    tried = inner.join(met.filter((F.col("regions") > 1) & (F.col("turn") >= TRIED)).select("cell", "set_key"), ["cell", "set_key"], "left_anti").select(inner.columns)
     # Cells of several regions: the same few texts go to all of them, so that what is close to these meets.
     large = met.filter("regions > 1")
     drawn = F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("regions") * (REGION // PIVOTS)) == 0
     first = large.filter(drawn).groupBy("cell", "regions").agg(F.slice(F.array_sort(F.collect_set(F.struct("set_key", "text_key"))), 1, 2 * PIVOTS).alias("pivots"))
     spread = first.select("cell", F.explode(F.sequence(F.lit(0), F.col("regions") - 1)).alias("region"), F.lit(False).alias("other"), F.explode("pivots").alias("p")).select("cell", "region", "other", "p.*")
-    links = links_of(texts, inner.unionByName(spread).distinct())
+    links = links_of(texts, tried.unionByName(spread).distinct())
     roots = keep(components(links))
 
     # Texts outside the largest component of such a cell may still have partners in any of its regions.
