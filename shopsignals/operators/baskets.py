@@ -13,7 +13,6 @@ FP-Growth.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -154,33 +153,21 @@ def pair_rules(baskets: DataFrame, min_support: float = 0.001, min_lift: float =
     )
 
 
-class TooManyItemsetsError(ValueError):
-    """The requested itemsets cannot be listed: their number explodes combinatorially."""
+def repeated_itemsets(baskets: DataFrame, min_support: float = 0.001) -> DataFrame:
+    """Every SKU set that at least two baskets, and at least the share ``min_support`` of them, have in common, via MLlib FP-Growth.
 
-
-def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001, max_itemsets: int = 50_000_000) -> DataFrame:
-    """Every SKU set in at least ``ceil(min_support N)`` baskets, via MLlib FP-Growth.
-
-    When the minimum count is 1 every subset of every basket is frequent, so
-    the output size is known in advance (at most the sum of 2^k - 1 over
-    basket sizes k); past ``max_itemsets`` the job stops with an error
-    instead of trying to enumerate it.
+    A set found in one basket only tells nothing about what is bought together.
     """
     from pyspark.ml.fpm import FPGrowth
 
     sets = baskets.select(F.array_distinct("skus").alias("items"))
-    stats = sets.agg(F.count(F.lit(1)).alias("n"), F.sum(F.pow(F.lit(2.0), F.size("items")) - 1).alias("subsets"))
-    row = stats.collect()[0]
-    n = row["n"]
+    n = sets.count()
     if n == 0:
         return sets.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
-    if math.ceil(min_support * n) <= 1 and row["subsets"] > max_itemsets:
-        raise TooManyItemsetsError(
-            f"minimum count is 1 for {n} baskets, so all {row['subsets']:.3g} basket subsets are frequent; "
-            "raise min_support so that ceil(min_support * N) >= 2"
-        )
+    # FP-Growth rounds the share up to whole baskets: 1.5 of them are two.
+    min_support = max(min_support, 1.5 / n) if n > 1 else 1.0
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=0.0).fit(sets)
-    return model.freqItemsets.select(
+    return model.freqItemsets.filter("freq > 1").select(
         F.array_sort("items").alias("items"),
         F.col("freq").cast("long").alias("freq"),
         (F.col("freq") / F.lit(n)).alias("support"),
@@ -223,5 +210,5 @@ def top_complements(relations: DataFrame, by: str = "confidence", n: int = 3) ->
 
 __all__ = [
     "training_lines", "split_time", "build_baskets", "top_skus", "restrict_baskets", "item_counts",
-    "pair_counts", "pair_rules", "frequent_itemsets", "sku_first_page", "sku_modal_price", "top_complements",
+    "pair_counts", "pair_rules", "repeated_itemsets", "sku_first_page", "sku_modal_price", "top_complements",
 ]

@@ -135,10 +135,10 @@ def pair_rules(spark: SparkSession, data_dir: str, shop: str | None = None) -> D
     return RelationRun(spark, data_dir, shop).pair_rules
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
-    """Frequent SKU sets of every size in the restricted baskets."""
+def repeated_itemsets(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    """SKU sets of every size that several of the restricted baskets have in common."""
     run = RelationRun(spark, data_dir, shop)
-    return B.frequent_itemsets(run.restricted, run.min_support)
+    return B.repeated_itemsets(run.restricted, run.min_support)
 
 
 def sku_first_page(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
