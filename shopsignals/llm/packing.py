@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +26,32 @@ from shopsignals.llm.tables import documents, keep, number
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-KNOWN_WORDS = 200_000
+#: So many distinct parts of words are remembered before the encoder starts afresh (about 100 bytes each).
+KNOWN_WORDS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: ASCII letters (1) and other visible ASCII (2); the apostrophe and the bar can join what is on both sides of them (0).
+_KIND = np.zeros(256, np.uint8)
+_KIND[33:127] = 2
+_KIND[65:91] = _KIND[97:123] = 1
+_KIND[[ord("'"), ord("|")]] = 0
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
 class WordEncoder:
-    """Token ids of whole texts, encoding each distinct word once.
+    """Token ids of whole texts, encoding each distinct part of a word once.
 
-    Only for tokenizers that drop white space, where a text's ids are those of its words in a row.
+    Only for tokenizers that drop white space, ignore case and part letters from other characters: there a text's
+    ids are those of its parts in a row.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.forget()
 
     def forget(self) -> None:
@@ -47,8 +60,14 @@ class WordEncoder:
         self.ends = np.zeros(KNOWN_WORDS * 2, np.int64)
         self.used = 0
 
-    def learn(self, keys: list[int], texts: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def ids_of(self, part: bytes) -> list[int]:
+        # Lower-case letters pass the tokenizer's normalizer and splitter unchanged.
+        if part.isalpha() and part.islower():
+            return [t.id for t in self.model.tokenize(part.decode())]
+        return self.tokenizer.encode(part.decode(), add_special_tokens=False).ids
+
+    def learn(self, keys: list[int], parts: list[bytes]) -> None:
+        encoded = [self.ids_of(part) for part in parts]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         new = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
         at = len(self.known)
@@ -63,7 +82,15 @@ class WordEncoder:
 
     def encode(self, texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and, for each text, where its ids begin (one more at the end)."""
-        starts, ends, firsts = words.spans(texts)
+        # Names of special tokens stand between these signs and are told apart by case.
+        if b"<|" not in texts.data.tobytes():
+            texts = texts._replace(data=_LOWER[texts.data])
+        starts, ends, _ = words.spans(texts)
+        kind = _KIND[texts.data]
+        cuts = np.flatnonzero(kind[:-1] + kind[1:] == 3) + 1
+        cuts = cuts[~np.isin(cuts, texts.bounds, kind="table")]
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+        firsts = np.searchsorted(starts, texts.bounds)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         distinct, where, which = np.unique(words.hashes(texts, starts, ends, fold=False), return_index=True, return_inverse=True)
@@ -71,18 +98,24 @@ class WordEncoder:
         new = [i for i, k in enumerate(keys) if k not in self.known]
         if new:
             data, w = texts.data.tobytes(), where[new]
-            self.learn([keys[i] for i in new], [data[a:b].decode() for a, b in zip(starts[w].tolist(), ends[w].tolist(), strict=True)])
+            self.learn([keys[i] for i in new], [data[a:b] for a, b in zip(starts[w].tolist(), ends[w].tolist(), strict=True)])
         rows = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
         heads, lengths = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
         upto = np.concatenate([[0], np.cumsum(lengths)])
         return self.ids[np.repeat(heads - upto[:-1], lengths) + np.arange(upto[-1])], upto[firsts]
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process; later tasks find the words of earlier ones in it."""
+    return WordEncoder(path)
+
+
 def pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's ids and the end id, cut into pieces of at most ``limit`` tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for texts in words.slices(batch.column("text")):
                 ids, bounds = encoder.encode(texts)

@@ -6,9 +6,10 @@ import os
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from shopsignals.llm import mixing, packing, sharding
+from shopsignals.llm import mixing, packing, sharding, words
 
 
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
@@ -66,3 +67,15 @@ def test_packing_is_an_exact_round_trip(docs, texts):
 def test_empty_tables(no_docs):
     assert sharding.assign_shards(no_docs, 4).count() == 0
     assert mixing.mix(no_docs).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+def test_encoding_by_parts_equals_whole_texts():
+    # Made-up texts in which letters, signs, marks and names of special tokens touch.
+    texts = ["It's DON'T x'!s a!'s 'tis rock'n'roll ''s S9's", "", None, "1a2b—,x,—! a|b x_y-z's", "é É é ,́a ≮ İstanbul ΟΔΟΣ.", "\x01\x1c a\x1cb \x7f\x00c 漢字abc漢"]
+    encoder = packing.WordEncoder(packing.tokenizer_file())
+    for own in (texts, [*texts, "a<|endoftext|>b <|ENDOFTEXT|> A"]):
+        for part in words.slices(pa.array(own, pa.string())):
+            ids, bounds = encoder.encode(part)
+            for i, text in enumerate(own):
+                assert ids[bounds[i] : bounds[i + 1]].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
