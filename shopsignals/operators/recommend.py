@@ -79,7 +79,7 @@ def recommend_random(
     )
 
 
-def _topk_block(k: int, item_ids: np.ndarray, item_mat: np.ndarray, offset: int):
+def _topk_block(k: int, item_ids: np.ndarray, item_mat: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         id_pos = {pid: i for i, pid in enumerate(item_ids)}
         for pdf in batches:
@@ -99,9 +99,11 @@ def _topk_block(k: int, item_ids: np.ndarray, item_mat: np.ndarray, offset: int)
                     continue
                 cand = np.nonzero(valid)[0]
                 take = min(k, len(cand))
-                top = cand[np.argpartition(-s[cand], take - 1)[:take]] if take < len(cand) else cand
-                # Exact order among ties: score descending, then SKU ascending.
-                order = sorted(top, key=lambda c: (-s[c], item_ids[c]))
+                # Items are in order of SKU, so of those tied at rank k the smallest SKUs come first.
+                least = np.partition(s[cand], len(cand) - take)[len(cand) - take]
+                above, tied = cand[s[cand] > least], cand[s[cand] == least]
+                top = np.concatenate([above, tied[: take - len(above)]])
+                order = top[np.lexsort((top, -s[top]))]
                 out_m += [member] * len(order)
                 out_p += [item_ids[c] for c in order]
                 out_s += [float(s[c]) for c in order]
@@ -135,7 +137,7 @@ def recommend_top_k(
     )
     parts = None
     for start in range(0, max(n, 1), block_items):
-        block = indexed.where((F.col("_i") >= start) & (F.col("_i") < start + block_items)).orderBy("_i").collect()
+        block = indexed.where((F.col("_i") >= start) & (F.col("_i") < start + block_items)).orderBy("ProductId").collect()
         if not block:
             continue
         ids = np.array([r["ProductId"] for r in block], dtype=object)
@@ -144,7 +146,7 @@ def recommend_top_k(
 
         def scorer(batches, bc=bc):
             ids_, mat_ = bc.value
-            return _topk_block(k, ids_, mat_, 0)(batches)
+            return _topk_block(k, ids_, mat_)(batches)
 
         scored = users.mapInPandas(scorer, schema)
         parts = scored if parts is None else parts.unionByName(scored)

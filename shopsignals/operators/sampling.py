@@ -4,12 +4,11 @@ Random draws use ``xxhash64(seed, member, j)`` mapped to [0, 1), so a draw
 depends only on its inputs and never on partitioning or task order.
 
 Sampling ``q`` unbought SKUs for a member never pairs the member with the
-whole catalog.  Members who need fewer than half of their unbought SKUs take
-hash draws with replacement and keep the first ``q`` distinct unbought ones
-(sequential rejection, which is uniform without replacement); a member still
-short takes another round of fresh draws.  Members who need at least half of
-their unbought SKUs rank every unbought SKU by a hash key and keep the ``q``
-smallest; that enumeration costs at most twice the rows it returns.
+whole catalog: the member takes hash draws with replacement and keeps the first
+``q`` distinct unbought ones (sequential rejection, which is uniform without
+replacement).  Members still short take further rounds of fresh draws until
+nobody is short; a member who needs every unbought SKU of n takes about
+n log n draws.
 """
 
 from __future__ import annotations
@@ -37,17 +36,16 @@ def positive_interactions(train_lines: DataFrame) -> DataFrame:
     )
 
 
-def dense_index(df: DataFrame, id_col: str, index_col: str, buckets: int | None = None) -> DataFrame:
+def dense_index(df: DataFrame, id_col: str, index_col: str, buckets: int = 1024) -> DataFrame:
     """Give each distinct id a gapless index 0..n-1 without a single-partition sort.
 
     Ids are hashed into buckets; bucket sizes (one small row each) give each
     bucket an offset, and ids are numbered within their bucket.  The numbering
-    is fixed by the ids alone.
+    is fixed by the ids and ``buckets`` alone, whatever the session's settings.
     """
     spark = df.sparkSession
-    b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = df.select(id_col).where(F.col(id_col).isNotNull()).distinct().withColumn(
-        "_b", F.pmod(F.xxhash64(id_col), F.lit(b))
+        "_b", F.pmod(F.xxhash64(id_col), F.lit(buckets))
     )
     sizes = ids.groupBy("_b").count().collect()
     offsets, running = [], 0
@@ -75,58 +73,36 @@ def _draw_round(need: DataFrame, catalog: DataFrame, bought: DataFrame, seed: in
     )
 
 
-def sample_unbought(
-    quotas: DataFrame,
-    catalog: DataFrame,
-    bought: DataFrame,
-    seed: int = 42,
-    max_rounds: int = 20,
-) -> DataFrame:
+def sample_unbought(quotas: DataFrame, catalog: DataFrame, bought: DataFrame, seed: int = 42) -> DataFrame:
     """``quota`` distinct unbought catalog SKUs per member, uniform without replacement.
 
-    ``quotas`` has (ShopMemberId, quota, pool) with pool = unbought SKUs;
+    ``quotas`` has (ShopMemberId, quota), at most the member's number of unbought SKUs;
     ``catalog`` has (ProductId, idx) with gapless idx; ``bought`` has
     (ShopMemberId, ProductId).  Returns (ShopMemberId, ProductId, draw_rank)
     with draw_rank 1..quota in draw order.
     """
     n_items = catalog.count()
-    q = quotas.where(F.col("quota") > 0)
-    dense = q.where(2 * F.col("quota") >= F.col("pool"))
-    sparse = q.where(2 * F.col("quota") < F.col("pool"))
-    # Dense members: rank every unbought SKU by a hash key.
-    enum = (
-        dense.select("ShopMemberId", F.explode(F.sequence(F.lit(0), F.lit(n_items - 1))).alias("idx"))
-        .join(catalog, "idx")
-        .join(bought, ["ShopMemberId", "ProductId"], "left_anti")
-        .withColumn("key", hash_uniform(F.lit(seed), F.col("ShopMemberId"), F.col("ProductId")))
-        .select("ShopMemberId", "ProductId", "key")
-    )
-    # Sparse members: draws with replacement, first q distinct unbought in draw order.
-    found = None
-    need = sparse.select("ShopMemberId", "quota", F.lit(0).alias("j0"), (4 * F.col("quota") + 32).alias("draws"))
-    for round_no in range(max_rounds):
-        cand = _draw_round(need, catalog, bought, seed, n_items)
-        found = cand if found is None else found.unionByName(cand)
-        if round_no >= 2:
-            # Later rounds are rare; cut the growing lineage in the shared checkpoint folder.
-            checkpoint_dir(found.sparkSession)
-            found = found.checkpoint(eager=True)
-        firsts = found.groupBy("ShopMemberId", "ProductId").agg(F.min("key").alias("key"))
+    q = quotas.where(F.col("quota") > 0).select("ShopMemberId", "quota")
+    need = q.withColumns({"j0": F.lit(0).cast("long"), "draws": 4 * F.col("quota").cast("long") + 32})
+    firsts = None
+    while firsts is None or not need.isEmpty():
+        drawn = _draw_round(need, catalog, bought, seed, n_items)
+        if firsts is not None:
+            drawn = drawn.unionByName(firsts)
+        # Each round starts from the written draws of the ones before.
+        checkpoint_dir(drawn.sparkSession)
+        firsts = drawn.groupBy("ShopMemberId", "ProductId").agg(F.min("key").alias("key")).checkpoint()
         have = firsts.groupBy("ShopMemberId").agg(F.count(F.lit(1)).alias("have"))
-        short = (
+        need = (
             need.join(have, "ShopMemberId", "left")
             .where(F.coalesce("have", F.lit(0)) < F.col("quota"))
             .select("ShopMemberId", "quota", (F.col("j0") + F.col("draws")).alias("j0"), (2 * F.col("draws")).alias("draws"))
+            .checkpoint()
         )
-        if short.limit(1).count() == 0:
-            break
-        need = short
-    sparse_rows = found.groupBy("ShopMemberId", "ProductId").agg(F.min("key").alias("key"))
-    rows = sparse_rows.unionByName(enum)
-    ranked = rows.withColumn(
+    ranked = firsts.withColumn(
         "draw_rank", F.row_number().over(Window.partitionBy("ShopMemberId").orderBy("key", "ProductId"))
     )
-    return ranked.join(q.select("ShopMemberId", "quota"), "ShopMemberId").where(F.col("draw_rank") <= F.col("quota")).select(
+    return ranked.join(q, "ShopMemberId").where(F.col("draw_rank") <= F.col("quota")).select(
         "ShopMemberId", "ProductId", F.col("draw_rank").cast("int").alias("draw_rank")
     )
 
@@ -142,7 +118,6 @@ def negative_samples(
     quotas = p.select(
         "ShopMemberId",
         F.least(F.lit(ratio) * F.col("p"), F.lit(n_items) - F.col("p")).alias("quota"),
-        (F.lit(n_items) - F.col("p")).alias("pool"),
     )
     picked = sample_unbought(quotas, catalog, bought, seed)
     return picked.select("ShopMemberId", "ProductId", F.lit(0).alias("label"))

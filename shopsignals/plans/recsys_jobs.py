@@ -57,6 +57,11 @@ class RecsysRun:
     def test_lines(self) -> DataFrame:
         return self.split_lines.where(F.col("split") == "test")
 
+    @cached_property
+    def cutoff_micros(self) -> int | None:
+        """The time that parts training lines from test lines."""
+        return self.split_lines.agg(F.max(ntz_micros("cutoff"))).collect()[0][0]
+
     @cached_property
     def as_of_micros(self) -> int | None:
         row = self.train_lines.agg(F.max(ntz_micros("order_time")).alias("m")).collect()[0]
@@ -73,7 +78,8 @@ class RecsysRun:
     @cached_property
     def hits(self) -> DataFrame:
         h = shop_hits(self.raw_hits, self.shop).where(F.col("ShopMemberId").isNotNull())
-        return h.repartition("ShopMemberId").dropDuplicates(["ShopMemberId", "hit_seq"])
+        # Dealt by member and hit, so that the hits of a busy member spread over all tasks.
+        return h.dropDuplicates(["ShopMemberId", "hit_seq"])
 
     @cached_property
     def directory(self) -> DataFrame:

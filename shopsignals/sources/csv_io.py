@@ -14,13 +14,15 @@ from __future__ import annotations
 import fnmatch
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsignals.functions.text import clean_id
 from shopsignals.sources.tables import SCHEMAS, MissingColumnError
 
+#: Of a hit number made for CSV files, the low bits that hold the place in the file.
+FILE_ROW_BITS = 36
 BOM = "﻿"
 HIT_REQUIRED = ("ShopId", "ShopMemberId", "EventTime", "Behavior", "CategoryId", "SalePageId", "UTMSource", "UTMMedium")
 
@@ -61,7 +63,7 @@ def _read_group(spark: SparkSession, files: list[str], columns: list[str]) -> Da
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .csv(files)
         .withColumn("src_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
     )
@@ -92,7 +94,9 @@ def scan_event_files(
     """All hit CSVs in ``folder`` matching ``pattern``, typed to the hit schema and tagged with the file name.
 
     No matching file, or a file lacking a required column, is an error.
-    Files are grouped by header so columns always match by name.
+    Files are grouped by header so columns always match by name.  Without a hit_seq
+    column, hits are numbered by file name and place in the file, so a file read
+    again under the same names gives the same numbers.
     """
     files = list_files(spark, folder, pattern)
     if not files:
@@ -108,6 +112,12 @@ def scan_event_files(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
+    if "hit_seq" not in out.columns:
+        numbered = spark.createDataFrame([(os.path.basename(f), i << FILE_ROW_BITS) for i, f in enumerate(files)], "src_file string, _first long")
+        # A file with quoted line breaks is read by one task, so ids rise with the place in the file.
+        place = F.row_number().over(Window.partitionBy("src_file").orderBy("_id"))
+        out = out.withColumn("_id", F.monotonically_increasing_id()).withColumn("_place", place)
+        out = out.join(numbered, "src_file").withColumn("hit_seq", F.col("_first") + F.col("_place"))
     return _typed(out, SCHEMAS["behavior_hits"])
 
 

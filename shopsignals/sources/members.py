@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.functions.text import clean_id, trim_ws
+from shopsignals.functions.text import clean_id
 from shopsignals.functions.time import parse_date, parse_wall_time
 from shopsignals.sources import storage
 from shopsignals.sources.tables import conform
@@ -24,7 +24,7 @@ KEY = ["ShopId", "ShopMemberId"]
 
 
 def _flag(c: str) -> Column:
-    return F.when(trim_ws(c) == "1", F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.when(F.col(c) == "1", F.lit(1.0)).otherwise(F.lit(0.0))
 
 
 def _label(c: str) -> Column:
@@ -76,10 +76,7 @@ class MemberTable:
         return f"{self.location}/_current"
 
     def current_version(self) -> int | None:
-        if not storage.exists(self.spark, self._pointer()):
-            return None
-        rows = self.spark.read.text(self._pointer()).collect()
-        return int(rows[0][0]) if rows else None
+        return max(map(int, storage.commits(self.spark, self._pointer())), default=None)
 
     def read(self) -> DataFrame | None:
         v = self.current_version()
@@ -98,7 +95,5 @@ class MemberTable:
         version = (self.current_version() or 0) + 1
         path = f"{self.location}/version_{version}"
         latest.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(str(version),)], "v string").coalesce(1).write.mode("overwrite").text(
-            self._pointer()
-        )
+        storage.commit(self.spark, self._pointer(), str(version))
         return self.spark.read.parquet(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,16 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or output_root(spark)).rstrip('/')}/{name}"
 
 
+def commit(spark: SparkSession, path: str, entry: str) -> None:
+    """Add one entry to the commit log at ``path``; entries are never rewritten, so a crash loses none."""
+    spark.createDataFrame([(entry,)], "entry string").coalesce(1).write.mode("append").text(path)
+
+
+def commits(spark: SparkSession, path: str) -> list[str]:
+    """All entries of a commit log (one short line for each write), in no order."""
+    return [r[0] for r in spark.read.text(path).collect()] if exists(spark, path) else []
+
+
 def replace_table(
     df: DataFrame,
     name: str,
@@ -77,17 +88,17 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{base}/_current")
+    commit(spark, f"{base}/_current", f"{time.time_ns():020d} {version}")
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_table_version(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """The current version of a table written by :func:`replace_table`."""
     base = table_location(spark, name, root)
-    rows = spark.read.text(f"{base}/_current").collect()
-    if not rows:
+    entries = commits(spark, f"{base}/_current")
+    if not entries:
         raise FileNotFoundError(base)
-    return spark.read.parquet(f"{base}/{rows[0][0]}")
+    return spark.read.parquet(f"{base}/{max(entries).split()[1]}")
 
 
 def write_json_report(df: DataFrame, name: str, root: str | None = None) -> str:

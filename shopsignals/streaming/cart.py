@@ -43,22 +43,23 @@ class StreamingCartAbandonment:
         self.out = AppendLog(spark, f"{location}/abandoned", OUT_SCHEMA)
         self.marks = VersionedTable(spark, f"{location}/watermark")
 
-    def _watermark(self) -> int | None:
-        m = self.marks.read()
+    def _watermark(self, before: int | None) -> int | None:
+        m = self.marks.read(before=before)
         if m is None:
             return None
         rows = m.collect()
         return int(rows[0][0]) if rows and rows[0][0] is not None else None
 
-    def _step(self, events: DataFrame, version: int, final: bool) -> None:
-        state = self.state.read(STATE_SCHEMA)
+    def _settle(self, events: DataFrame, before: int | None, final: bool) -> tuple[DataFrame, DataFrame, int | None]:
+        """Newly abandoned adds, the next state and its watermark, from the state before batch ``before``."""
+        state = self.state.read(STATE_SCHEMA, before)
         merged = (
             state.unionByName(events)
             .groupBy("ShopMemberId", "SalePageId", "HitTime")
             .agg(F.max("is_add").alias("is_add"), F.max("is_purchase").alias("is_purchase"))
         )
         latest = merged.agg(F.max("HitTime").alias("m")).collect()[0]["m"]
-        old = self._watermark()
+        old = self._watermark(before)
         mark = None if latest is None else latest - self.lateness_ms
         if old is not None and (mark is None or old > mark):
             mark = old
@@ -75,28 +76,33 @@ class StreamingCartAbandonment:
         purchases = flagged.where((F.col("is_purchase") == 1) & (F.col("HitTime") >= keep_from)).select(
             "ShopMemberId", "SalePageId", "HitTime", F.lit(0).alias("is_add"), "is_purchase"
         )
-        # Older state versions stay on disk, so ``emitted`` can still be read after
-        # the new state is written; the output commit comes last and marks the batch done.
-        self.state.write(open_adds.unionByName(purchases), version)
-        self.marks.write(self.spark.createDataFrame([(mark,)], "mark bigint"), version)
-        self.out.append(emitted, version)
+        return emitted, open_adds.unionByName(purchases), mark
+
+    def _step(self, events: DataFrame, batch_id: int) -> None:
+        emitted, state, mark = self._settle(events, batch_id, final=False)
+        # A batch reads only what earlier ones wrote, so it can be repeated after a stop at any
+        # point; the output's commit comes last and marks it done.
+        self.state.write(state, batch_id)
+        self.marks.write(self.spark.createDataFrame([(mark,)], "mark bigint"), batch_id)
+        self.out.append(emitted, batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
         def each(batch: DataFrame, batch_id: int) -> None:
             if self.out.is_done(batch_id):
                 return
-            self._step(cart_events(batch, self.shop), batch_id, final=False)
+            self._step(cart_events(batch, self.shop), batch_id)
 
         writer = drop_resent_hits(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
     def finish(self) -> DataFrame:
-        """Close every open add once the source has ended, and return all abandonments."""
-        version = (self.out.marker.committed() or 0) + 1_000_000
-        empty = self.spark.createDataFrame([], STATE_SCHEMA)
-        self._step(empty, version, final=True)
-        return self.result()
+        """All abandonments if the source ended here: those found, and every open add without a purchase.
+
+        Nothing is written, so the stream can go on afterwards.
+        """
+        still_open, _, _ = self._settle(self.spark.createDataFrame([], STATE_SCHEMA), None, final=True)
+        return self.result().unionByName(still_open.select("ShopMemberId", "SalePageId", "HitTime")).distinct()
 
     def result(self) -> DataFrame:
         return self.out.read().select("ShopMemberId", "SalePageId", "HitTime").distinct()

@@ -40,7 +40,7 @@ def start_daily_hits(
         if table.is_done(batch_id):
             return
         counts = batch.groupBy("ShopId", "day", "behavior").agg(F.count(F.lit(1)).alias("hits"))
-        current = table.read(TOTALS_SCHEMA)
+        current = table.read(TOTALS_SCHEMA, before=batch_id)
         merged = current.unionByName(counts).groupBy("ShopId", "day", "behavior").agg(F.sum("hits").alias("hits"))
         table.write(merged.select("ShopId", "day", "behavior", F.col("hits").cast("long").alias("hits")), batch_id)
 

@@ -56,12 +56,13 @@ class StreamingHesitation:
         found = H.detect_horizontal(H.horizontal_features(sessionize(hits, idle_minutes=self.idle_minutes)))
         return found.select(F.lit("horizontal").alias("kind"), "session_id", F.lit(None).cast("string").alias("SalePageId"), "ShopMemberId")
 
-    def _emit_closed(self, version: int, final: bool) -> None:
+    def _closing(self, before: int | None, final: bool) -> tuple[DataFrame, DataFrame]:
+        """Groups that close now and their detections; groups closed before batch ``before`` are left out."""
         hits = self.hits.read()
         groups = hits.groupBy("src_file", "ShopId", "ShopMemberId").agg(F.max("EventTime").alias("last"))
         latest = hits.agg(F.max("EventTime")).collect()[0][0]
         mark = None if latest is None else latest - self.lateness_ms
-        done = self.closed.read()
+        done = self.closed.read(before)
         open_groups = groups.join(done, ["src_file", "ShopId", "ShopMemberId"], "left_anti")
         ready = open_groups if final else open_groups.where(F.col("last") + F.lit(self.idle_ms) < F.lit(mark if mark is not None else -(2**62)))
         ready = ready.select("src_file", "ShopId", "ShopMemberId")
@@ -75,8 +76,7 @@ class StreamingHesitation:
                 F.lit("vertical").alias("kind"), "session_id", "SalePageId", "ShopMemberId"
             )
             rows = rows.unionByName(vertical)
-        self.closed.append(ready, version)
-        self.out.append(rows, version)
+        return ready, rows
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
         def each(batch: DataFrame, batch_id: int) -> None:
@@ -87,18 +87,21 @@ class StreamingHesitation:
                 "src_file", "ProductCategory",
             )
             self.hits.append(mapped.dropDuplicates(["hit_seq"]), batch_id)
-            self._emit_closed(batch_id, final=False)
+            ready, rows = self._closing(batch_id, final=False)
+            self.closed.append(ready, batch_id)
+            self.out.append(rows, batch_id)
 
         writer = drop_resent_hits(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
     def finish(self) -> DataFrame:
-        """Close all remaining sessions and run vertical detection over the whole input."""
-        version = (self.out.marker.committed() or 0) + 1_000_000
-        if not self.out.is_done(version):
-            self._emit_closed(version, final=True)
-        return self.result()
+        """All detections if the source ended here, with the open sessions and the vertical ones over the whole input.
+
+        Nothing is written, so the stream can go on afterwards.
+        """
+        _, rows = self._closing(None, final=True)
+        return self.result().unionByName(rows).distinct()
 
     def result(self) -> DataFrame:
         return self.out.read().distinct()

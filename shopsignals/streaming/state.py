@@ -4,8 +4,8 @@ Structured Streaming may hand the same micro-batch to ``foreachBatch`` again
 after a failure.  A sink built on :class:`VersionedTable` writes the result of
 batch ``b`` as version ``b`` and records ``b`` as committed only afterwards;
 a replayed batch that is already committed is skipped, and one that was cut
-short rewrites its own version from the previous committed one.  Readers
-always see the last committed version.
+short rewrites its own version from the one committed before it, which it
+names when it reads.  Other readers see the last committed version.
 """
 
 from __future__ import annotations
@@ -23,14 +23,13 @@ class VersionedTable:
     def _commit_path(self) -> str:
         return f"{self.location}/_committed"
 
-    def committed(self) -> int | None:
-        if not storage.exists(self.spark, self._commit_path()):
-            return None
-        rows = self.spark.read.text(self._commit_path()).collect()
-        return int(rows[0][0]) if rows else None
+    def committed(self, before: int | None = None) -> int | None:
+        """The last committed version, or the last one below ``before``."""
+        versions = map(int, storage.commits(self.spark, self._commit_path()))
+        return max((v for v in versions if before is None or v < before), default=None)
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        v = self.committed()
+    def read(self, schema: str | None = None, before: int | None = None) -> DataFrame | None:
+        v = self.committed(before)
         if v is None:
             if schema is None:
                 return None
@@ -40,9 +39,7 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> DataFrame:
         path = f"{self.location}/v_{version}"
         df.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(str(version),)], "v string").coalesce(1).write.mode("overwrite").text(
-            self._commit_path()
-        )
+        storage.commit(self.spark, self._commit_path(), str(version))
         return self.spark.read.parquet(path)
 
     def is_done(self, batch_id: int) -> bool:
@@ -68,12 +65,12 @@ class AppendLog:
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.location}/data/batch={batch_id}")
-        self.marker.write(self.spark.createDataFrame([(batch_id,)], "b bigint"), batch_id)
+        storage.commit(self.spark, self.marker._commit_path(), str(batch_id))
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         from pyspark.sql import functions as F
 
-        last = self.marker.committed()
+        last = self.marker.committed(before)
         if last is None or not storage.exists(self.spark, f"{self.location}/data"):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(f"{self.location}/data")

@@ -40,6 +40,16 @@ def test_hit_files_with_bom_crlf_quotes_and_reordered_headers(spark, tmp_path):
     assert len(rows) == 4
 
 
+def test_csv_hits_are_numbered_and_keep_quoted_line_breaks(spark, tmp_path):
+    # Made-up hits, two of them equal in all columns.
+    row = 's1,m1,1704067200000,1704067200100,ViewProduct,C1,1,"two\nlines",x\n'
+    _write(str(tmp_path), "b.csv", HEADER + "\n" + row * 2)
+    _write(str(tmp_path), "a.csv", HEADER + "\n" + row + row.replace("m1", "m2"))
+    rows = scan_event_files(spark, f"file://{tmp_path}").orderBy("hit_seq").collect()
+    assert [(r.src_file, r.ShopMemberId) for r in rows] == [("a.csv", "m1"), ("a.csv", "m2"), ("b.csv", "m1"), ("b.csv", "m1")]
+    assert len({r.hit_seq for r in rows}) == 4 and {r.UTMSource for r in rows} == {"two\nlines"}
+
+
 def test_missing_required_column_and_no_files(spark, tmp_path):
     folder = str(tmp_path)
     _write(folder, "a.csv", "ShopId,EventTime\ns,1\n")

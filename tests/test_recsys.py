@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators import evaluate as E
 from shopsignals.operators import features as Fe
+from shopsignals.operators import recommend as R
 from shopsignals.operators import sampling as S
 from shopsignals.plans import recsys_jobs as J
 from shopsignals.plans import recsys_sql as Q
@@ -76,6 +77,27 @@ def test_sampling_ignores_partitioning(run):
     assert a == b
 
 
+def test_draws_ignore_session_settings(spark):
+    catalog = spark.createDataFrame([(f"s{i}", 1) for i in range(300)], "ProductId string, purchase_count long")
+    bought = spark.createDataFrame([(f"m{i}", f"s{(7 * i + j) % 300}") for i in range(20) for j in range(i + 1)], "ShopMemberId string, ProductId string")
+    drawn = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        drawn.append([sorted(map(tuple, df.collect())) for df in (S.negative_samples(bought, catalog.select("ProductId")), R.recommend_random(bought, catalog, bought))])
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert drawn[0] == drawn[1] and all(drawn[0])
+
+
+def test_equal_scores_go_to_the_smaller_sku(spark):
+    items = spark.createDataFrame([(f"s{i:02}", [1.0 if i == 30 else 0.0]) for i in range(40)], "ProductId string, vector array<float>")
+    users = spark.createDataFrame([("none", [0.0]), ("one", [1.0])], "ShopMemberId string, vector array<float>")
+    bought = spark.createDataFrame([("none", "s01")], "ShopMemberId string, ProductId string")
+    for block in (7, 100):
+        rows = R.recommend_top_k(users, items, bought, 3, block).orderBy("ShopMemberId", "RecommendRank").collect()
+        assert [r.ProductId for r in rows] == ["s00", "s02", "s03", "s30", "s00", "s01"]
+
+
 def test_random_recommendations(run):
     recs = run.random
     assert recs.join(run.bought, ["ShopMemberId", "ProductId"]).count() == 0
