@@ -14,8 +14,8 @@ cells that this leaves:
    task are cut into regions that all hold the same pivots; the texts that stay outside the pivots' component are
    then joined with every region, so that no link is lost.
 
-A sketch that holds its whole set misses no link. For longer texts the chance that a similar pair
-shares fewer than the required shingles of its sketches is under 1e-11.
+If a sketch of a pair holds its whole set, the two always share the required shingles. For two longer texts the
+chance that a similar pair shares fewer is under 1e-11.
 """
 
 from __future__ import annotations
@@ -97,7 +97,9 @@ def cells(sets: DataFrame) -> DataFrame:
     held = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
     # Shingles of one set alone come first in the order; only their number matters.
     ordered = every.join(held, "shingle").groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct(F.least("held", F.lit(CROWD + 1)).alias("held"), "shingle"))).alias("common"))
-    need = F.when(F.col("size") <= SKETCH, F.ceil(F.col("size") * LEAST / 100)).otherwise(F.lit(SHARED))
+    # Besides what it shares, a partner holds a third of the set's size at most; a full sketch can hold all of that.
+    whole = F.least(F.ceil(F.col("size") * LEAST / 100), SKETCH - F.floor(F.col("size") * (100 - LEAST) / LEAST))
+    need = F.when(F.col("size") <= SKETCH, whole).otherwise(F.lit(SHARED))
     upto = F.greatest(F.size("common") - need + 1, F.lit(0)).cast("int")
     first_few = near.join(ordered, "set_key").select("set_key", F.slice("common", F.lit(1), upto).alias("common"))
     rare = F.filter("common", lambda x: x["held"] <= CROWD)

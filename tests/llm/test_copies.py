@@ -40,6 +40,17 @@ def test_near_copies_match_brute_force(docs, texts, monkeypatch, crowd, region):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == classes(texts)
 
 
+def test_pairs_on_both_sides_of_a_full_sketch_are_linked(spark):
+    # Made-up texts: each shorter one lies within its partner, and no third text shares anything with them.
+    sizes = [(48, 64), (49, 65), (62, 82), (64, 82), (64, 85), (65, 86), (80, 106)]
+    rows = []
+    for k, (short, long) in enumerate(sizes * 12):
+        own = [f"p{k}w{i}" for i in range(long + 4)]
+        rows += [(2 * k, " ".join(own[: short + 4])), (2 * k + 1, " ".join(own))]
+    found = similarity.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_one_of_each_class_stays(docs, texts):
     kept = similarity.keep_one_of_each(docs)
     assert kept.columns == docs.columns
