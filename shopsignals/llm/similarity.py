@@ -11,7 +11,8 @@ cells that this leaves:
    sets share so many of these that they must share one of the first few; those name the cells.
 3. A cell is joined by pivots: the first text is compared with all others, and each further one only with
    those outside its component that the triangle inequality leaves. Cells too large for one
-   task are cut into regions that all hold the same pivots; the texts that stay outside the pivots' component are
+   task are cut into regions that all hold the same pivots. Of the texts that stay outside the pivots' component,
+   those that share too few of their shingles with all others together have no partner; the rest are
    then joined with every region, so that no link is lost.
 
 If a sketch of a pair holds its whole set, the two always share the required shingles. For two longer texts the
@@ -113,6 +114,23 @@ def cells(sets: DataFrame) -> DataFrame:
     return keys.join(named, "shingle").select(F.col("shingle").alias("cell"), "set_key", "turn", F.ceil(F.col("n") / REGION).cast("int").alias("regions"))
 
 
+def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of many sets: by how many sets each is held, and one of these."""
+    for batch in batches:
+        for texts in words.slices(batch.column("text")):
+            values, bounds = shingle_sets(texts)
+            keys = np.repeat(batch.column("set_key").slice(texts.first, len(bounds) - 1).to_numpy(), np.diff(bounds))
+            distinct, first, held = np.unique(values, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.astype(np.int64)), pa.array(held), pa.array(keys[first])], ["shingle", "held", "set_key"])
+
+
+def own_shingles(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """How many shingles a set of ``members`` (text_key, set_key) shares with no other of them: set_key, own. Sets without any are left out."""
+    held = texts.join(members.select("text_key", "set_key").distinct(), "text_key").select("set_key", "text").mapInArrow(holders, "shingle long, held long, set_key long")
+    alone = held.groupBy("shingle").agg(F.sum("held").alias("held"), F.min("set_key").alias("set_key")).filter("held = 1")
+    return alone.groupBy("set_key").agg(F.count(F.lit(1)).alias("own"))
+
+
 def join_region(values: np.ndarray, size: np.ndarray, apart: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect whatever is similar among non-empty sets, as pairs of their numbers.
 
@@ -226,9 +244,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     named = large.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     sizes = named.groupBy("cell", "root").count().groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     outside = keep(named.join(sizes, "cell").filter("root <> main").select("cell", "regions", "set_key", "text_key"))
-    if not outside.isEmpty():
-        everywhere = outside.select("cell", F.explode(F.sequence(F.lit(0), F.col("regions") - 1)).alias("region"), F.lit(True).alias("other"), "set_key", "text_key")
-        rest = inner.join(outside.select("cell").distinct(), "cell").join(outside.select("cell", "set_key"), ["cell", "set_key"], "left_anti")
+    # A partner alone holds ``LEAST`` percent of a set's shingles, so all other sets together hold no fewer.
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    able = sets.select("set_key", "size").join(own_shingles(texts, large), "set_key", "left").filter(100 * shared >= LEAST * F.col("size"))
+    guests = outside if outside.isEmpty() else keep(outside.join(able.select("set_key"), "set_key", "left_semi"))
+    if not guests.isEmpty():
+        everywhere = guests.select("cell", F.explode(F.sequence(F.lit(0), F.col("regions") - 1)).alias("region"), F.lit(True).alias("other"), "set_key", "text_key")
+        rest = inner.join(guests.select("cell").distinct(), "cell").join(outside.select("cell", "set_key"), ["cell", "set_key"], "left_anti")
         more = links_of(texts, everywhere.unionByName(rest.select(everywhere.columns)))
         roots = keep(components(links.unionByName(more)))
 

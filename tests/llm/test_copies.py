@@ -51,6 +51,20 @@ def test_pairs_on_both_sides_of_a_full_sketch_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_texts_that_share_half_of_a_template_are_not_compared_with_all(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWD", 32)
+    monkeypatch.setattr(similarity, "REGION", 64)
+    placed, links_of = [], similarity.links_of
+    monkeypatch.setattr(similarity, "links_of", lambda texts, places: placed.append(places.count()) or links_of(texts, places))
+    # Made-up texts: half of each is the same, and only the last has a near copy.
+    template = " ".join(f"t{i}" for i in range(90))
+    rows = [(k, f"{template} " + " ".join(f"p{k}w{i}" for i in range(90))) for k in range(400)]
+    rows.append((400, f"{rows[-1][1]} more"))
+    found = similarity.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: min(k, 399) for k, _ in rows}
+    assert sum(placed[1:]) <= len(rows)
+
+
 def test_one_of_each_class_stays(docs, texts):
     kept = similarity.keep_one_of_each(docs)
     assert kept.columns == docs.columns
