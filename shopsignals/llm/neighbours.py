@@ -19,9 +19,8 @@ from shopsignals.llm.vectors import best, matrix, pairs_of_blocks, usable
 
 #: Vectors sampled as pivots, 256 at most: a place fits a byte and a sum of gaps two.
 PIVOTS = 256
-#: Vectors drawn for each pivot, and the cosine from which one of two is left out.
+#: Vectors drawn for each pivot.
 SAMPLED = 8
-CLOSE = 0.8
 #: Vectors of each shard of 4,096 that are compared exactly for a query.
 RERANKED = 96
 NEAREST = 5
@@ -34,11 +33,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def apart(units: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` of the vectors, none close to another: pivots from one dense cluster would all tell the same."""
-    chosen: list[int] = []
-    for i in range(len(units)):
-        if len(chosen) < count and (not chosen or (units[chosen] @ units[i]).max() < CLOSE):
-            chosen.append(i)
+    """``count`` of the vectors (all if there are fewer), each the farthest from those before it: pivots from one dense cluster would all tell the same."""
+    chosen, closest = [0], units @ units[0]
+    while len(chosen) < min(count, len(units)):
+        closest[chosen[-1]] = np.inf
+        chosen.append(int(closest.argmin()))
+        closest = np.maximum(closest, units @ units[chosen[-1]])
     return units[chosen]
 
 

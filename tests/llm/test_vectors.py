@@ -39,3 +39,12 @@ def test_neighbours_reach_the_recall(vectors):
     wanted = {(q, i) for q, own in exact(vectors, 50, 5, cosine).items() for _, i in own}
     assert len(wanted & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(wanted)
     assert {(r.query_id, r.vec_id) for r in found if r.query_id == 0 and r.rank <= 2} == {(0, 600), (0, 601)}
+
+
+def test_neighbours_reach_the_recall_in_a_full_shard_of_close_vectors(spark):
+    units = neighbours.unit(1 + 0.05 * np.random.default_rng(4).normal(size=(4096, 16)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.filter("vec_id % 100 = 0"), 5).collect()}
+    scores = units[::100] @ units.T
+    wanted = {(100 * q, int(i)) for q, own in enumerate(scores) for i in np.argsort(-own)[:6] if i != 100 * q}
+    assert len(wanted & found) >= 0.9 * len(wanted)
