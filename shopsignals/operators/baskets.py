@@ -7,8 +7,7 @@ and lift n_ab N / (n_a n_b), over baskets taken as sets.
 Pair counts are computed per partition as a co-occurrence matrix in NumPy
 (Arrow batches) and only the non-zero counts leave the task, so the shuffle
 carries partial sums bounded by the square of the restricted catalog, not a
-row per pair per basket.  Frequent itemsets of every size use MLlib's
-FP-Growth.
+row per pair per basket.
 """
 
 from __future__ import annotations
@@ -153,27 +152,6 @@ def pair_rules(baskets: DataFrame, min_support: float = 0.001, min_lift: float =
     )
 
 
-def repeated_itemsets(baskets: DataFrame, min_support: float = 0.001) -> DataFrame:
-    """Every SKU set that at least two baskets, and at least the share ``min_support`` of them, have in common, via MLlib FP-Growth.
-
-    A set found in one basket only tells nothing about what is bought together.
-    """
-    from pyspark.ml.fpm import FPGrowth
-
-    sets = baskets.select(F.array_distinct("skus").alias("items"))
-    n = sets.count()
-    if n == 0:
-        return sets.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
-    # FP-Growth rounds the share up to whole baskets: 1.5 of them are two.
-    min_support = max(min_support, 1.5 / n) if n > 1 else 1.0
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=0.0).fit(sets)
-    return model.freqItemsets.filter("freq > 1").select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").cast("long").alias("freq"),
-        (F.col("freq") / F.lit(n)).alias("support"),
-    )
-
-
 def sku_first_page(rule_lines: DataFrame) -> DataFrame:
     """Each SKU's page on its earliest exported line that has a page (test period included)."""
     return (
@@ -210,5 +188,5 @@ def top_complements(relations: DataFrame, by: str = "confidence", n: int = 3) ->
 
 __all__ = [
     "training_lines", "split_time", "build_baskets", "top_skus", "restrict_baskets", "item_counts",
-    "pair_counts", "pair_rules", "repeated_itemsets", "sku_first_page", "sku_modal_price", "top_complements",
+    "pair_counts", "pair_rules", "sku_first_page", "sku_modal_price", "top_complements",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators import baskets as B
 from shopsignals.operators import relations as R
+from shopsignals.operators.itemsets import closed_itemsets
 from shopsignals.sources import read_table, resolve_shop, storage
 from shopsignals.sources.catalog import page_directory as build_page_directory
 from shopsignals.sources.orders import rule_lines as build_rule_lines
@@ -135,10 +136,10 @@ def pair_rules(spark: SparkSession, data_dir: str, shop: str | None = None) -> D
     return RelationRun(spark, data_dir, shop).pair_rules
 
 
-def repeated_itemsets(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
-    """SKU sets of every size that several of the restricted baskets have in common."""
+def frequent_itemsets(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    """Closed frequent SKU sets of every size in the restricted baskets; together they tell the count of every frequent set."""
     run = RelationRun(spark, data_dir, shop)
-    return B.repeated_itemsets(run.restricted, run.min_support)
+    return closed_itemsets(run.restricted, run.min_support)
 
 
 def sku_first_page(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:

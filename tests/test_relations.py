@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,25 +41,10 @@ def test_job_matches_sql(spark, mid_dir, con, job, sql, min_rows):
     assert_same(job(spark, mid_dir), con, sql, min_rows=min_rows)
 
 
-def test_repeated_itemsets_match_brute_force(spark, mid_dir):
-    run = J.RelationRun(spark, mid_dir)
-    baskets = [frozenset(r.skus) for r in run.restricted.collect()]
-    # What two baskets have in common is within the intersection of some pair.
-    shared = {a & b for a, b in itertools.combinations(baskets, 2) if a & b}
-    sets = {c for s in shared for k in range(1, len(s) + 1) for c in itertools.combinations(sorted(s), k)}
-    freq = {c: sum(b.issuperset(c) for b in baskets) for c in sets}
-    need = max(2, math.ceil(0.001 * len(baskets)))
-    got = {tuple(r["items"]): r["freq"] for r in B.repeated_itemsets(run.restricted).collect()}
-    assert got == {c: n for c, n in freq.items() if n >= need} and len(got) > 0
-
-
-def test_pair_counts_agree_with_fpgrowth_pairs(spark, data_root):
-    run = J.RelationRun(spark, data_root + "/sf0.1")
-    sets = run.restricted
-    fp = {tuple(r["items"]): r["freq"] for r in B.repeated_itemsets(sets).where(F.size("items") == 2).collect()}
-    need = math.ceil(0.001 * sets.count())
-    mine = {(r.a, r.b): r.n_ab for r in B.pair_counts(sets).collect() if r.n_ab >= need}
-    assert mine == fp
+def test_pair_counts_match_brute_force(spark, mid_dir):
+    sets = J.RelationRun(spark, mid_dir).restricted
+    pairs = Counter(p for r in sets.collect() for p in itertools.combinations(sorted(set(r.skus)), 2))
+    assert {(r.a, r.b): r.n_ab for r in B.pair_counts(sets).collect()} == pairs
 
 
 def test_worked_rules(spark):
