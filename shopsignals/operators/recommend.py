@@ -7,13 +7,10 @@ member with few unbought SKUs gets fewer rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopsignals.functions.runtime import ensure_on_executors
 from shopsignals.operators.sampling import dense_index, hash_uniform, sample_unbought
@@ -79,37 +76,24 @@ def recommend_random(
     )
 
 
-def _topk_block(k: int, item_ids: np.ndarray, item_mat: np.ndarray):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        id_pos = {pid: i for i, pid in enumerate(item_ids)}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = np.stack([np.asarray(v, dtype=np.float32) for v in pdf["vector"]])
-            scores = users @ item_mat.T
-            out_m, out_p, out_s = [], [], []
-            for row, (member, seen) in enumerate(zip(pdf["ShopMemberId"], pdf["bought"])):
-                s = scores[row].astype(np.float64)
-                if seen is not None:
-                    cols = [id_pos[x] for x in seen if x in id_pos]
-                    if cols:
-                        s[cols] = -np.inf
-                valid = np.isfinite(s)
-                if not valid.any():
-                    continue
-                cand = np.nonzero(valid)[0]
-                take = min(k, len(cand))
-                # Items are in order of SKU, so of those tied at rank k the smallest SKUs come first.
-                least = np.partition(s[cand], len(cand) - take)[len(cand) - take]
-                above, tied = cand[s[cand] > least], cand[s[cand] == least]
-                top = np.concatenate([above, tied[: take - len(above)]])
-                order = top[np.lexsort((top, -s[top]))]
-                out_m += [member] * len(order)
-                out_p += [item_ids[c] for c in order]
-                out_s += [float(s[c]) for c in order]
-            yield pd.DataFrame({"ShopMemberId": out_m, "ProductId": out_p, "Score": out_s})
-
-    return run
+#: Vectors are multiples of this; dot products of 64 such numbers below 64 are exact as doubles.
+GRID = 2.0**-16
+#: Members and items that one task scores against each other, and members scored at a time.
+MEMBER_ROWS = 8192
+ITEM_ROWS = 20_000
+CHUNK_ROWS = 256
+
+
+def _best_unbought(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the k highest finite scores, best first; of equal ones the first columns."""
+    open_ = np.flatnonzero(np.isfinite(scores))
+    take = min(k, len(open_))
+    if not take:
+        return open_
+    least = np.partition(scores[open_], len(open_) - take)[len(open_) - take]
+    above, tied = open_[scores[open_] > least], open_[scores[open_] == least]
+    top = np.concatenate([above, tied[: take - len(above)]])
+    return top[np.lexsort((top, -scores[top]))]
 
 
 def recommend_top_k(
@@ -117,44 +101,51 @@ def recommend_top_k(
     item_vecs: DataFrame,
     bought: DataFrame,
     k: int = 10,
-    block_items: int = 20_000,
+    item_rows: int = ITEM_ROWS,
+    member_rows: int = MEMBER_ROWS,
 ) -> DataFrame:
-    """Exact top-``k`` unbought items per member by dot product.
+    """Exact top-``k`` unbought items per member by dot product, ties to the smaller SKU.
 
-    Items are taken in bounded blocks; each block is broadcast once and
-    scored against every member in Arrow batches, keeping the block's top k.
-    Block winners are merged per member.  Members are never paired with the
-    catalog as rows.
+    Members and items are dealt into blocks of about ``member_rows`` and ``item_rows`` by a hash.  Each pair
+    of blocks is one group of a co-grouped shuffle and keeps k items per member; the winners of a member's groups are then merged.
+    No vector passes through the driver, and the result does not depend on the blocks as long as the vectors' products are exact.
     """
-    spark = user_vecs.sparkSession
-    ensure_on_executors(spark)
-    indexed = dense_index(item_vecs.select("ProductId"), "ProductId", "_i").join(item_vecs, "ProductId")
-    n = indexed.count()
-    bought_lists = bought.groupBy("ShopMemberId").agg(F.collect_list("ProductId").alias("bought"))
-    users = user_vecs.join(bought_lists, "ShopMemberId", "left").select("ShopMemberId", "vector", "bought")
-    schema = T.StructType(
-        [T.StructField("ShopMemberId", T.StringType()), T.StructField("ProductId", T.StringType()), T.StructField("Score", T.DoubleType())]
-    )
-    parts = None
-    for start in range(0, max(n, 1), block_items):
-        block = indexed.where((F.col("_i") >= start) & (F.col("_i") < start + block_items)).orderBy("ProductId").collect()
-        if not block:
-            continue
-        ids = np.array([r["ProductId"] for r in block], dtype=object)
-        mat = np.stack([np.asarray(r["vector"], dtype=np.float32) for r in block])
-        bc = spark.sparkContext.broadcast((ids, mat))
-
-        def scorer(batches, bc=bc):
-            ids_, mat_ = bc.value
-            return _topk_block(k, ids_, mat_)(batches)
-
-        scored = users.mapInPandas(scorer, schema)
-        parts = scored if parts is None else parts.unionByName(scored)
-    if parts is None:
-        return spark.createDataFrame([], "ShopMemberId string, RecommendRank int, ProductId string, Score double")
+    ensure_on_executors(user_vecs.sparkSession)
+    item_blocks = -(-item_vecs.count() // item_rows) or 1
+    member_blocks = -(-user_vecs.count() // member_rows) or 1
+
+    def place(key: str, n: int):
+        return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    lists = bought.join(item_vecs.select("ProductId"), "ProductId", "left_semi").groupBy("ShopMemberId").agg(F.collect_set("ProductId").alias("bought"))
+    members = user_vecs.select("ShopMemberId", "vector").join(lists, "ShopMemberId", "left")
+    members = members.withColumn("member_block", place("ShopMemberId", member_blocks)).withColumn("item_block", every(item_blocks))
+    items = item_vecs.select("ProductId", "vector")
+    items = items.withColumn("item_block", place("ProductId", item_blocks)).withColumn("member_block", every(member_blocks))
+
+    def score(own: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        found: list[tuple[str, str, float]] = []
+        if len(own) and len(block):
+            block = block.sort_values("ProductId")
+            ids, matrix = block["ProductId"].to_numpy(), np.stack(block["vector"].to_numpy()).astype(float)
+            column = {sku: i for i, sku in enumerate(ids)}
+            for start in range(0, len(own), CHUNK_ROWS):
+                part = own.iloc[start : start + CHUNK_ROWS]
+                scores = np.stack(part["vector"].to_numpy()).astype(float) @ matrix.T
+                for member, row, seen in zip(part["ShopMemberId"], scores, part["bought"], strict=True):
+                    if seen is not None:
+                        row[[column[sku] for sku in seen if sku in column]] = -np.inf
+                    found += [(member, ids[i], float(row[i])) for i in _best_unbought(row, k)]
+        return pd.DataFrame(found, columns=["ShopMemberId", "ProductId", "Score"])
+
+    keys = ["member_block", "item_block"]
+    scored = members.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(score, "ShopMemberId string, ProductId string, Score double")
     w = Window.partitionBy("ShopMemberId").orderBy(F.desc("Score"), F.asc("ProductId"))
     return (
-        parts.withColumn("RecommendRank", F.row_number().over(w).cast("int"))
+        scored.withColumn("RecommendRank", F.row_number().over(w).cast("int"))
         .where(F.col("RecommendRank") <= k)
         .select(*REC_COLUMNS)
     )
@@ -172,7 +163,8 @@ def train_als(
     """Implicit-feedback ALS on positives (value 1); zero vectors for members without orders.
 
     ``users`` and ``items`` carry the dense ids (ShopMemberId, user_index) and
-    (ProductId, item_index).  Returns (ShopMemberId, vector) and (ProductId, vector).
+    (ProductId, item_index).  Returns (ShopMemberId, vector) and (ProductId, vector), rounded to
+    multiples of ``GRID`` so that their dot products are exact.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -185,8 +177,9 @@ def train_als(
     )
     model = als.fit(data)
     zeros = F.array_repeat(F.lit(0.0).cast("float"), rank)
-    uf = model.userFactors.select(F.col("id").alias("user_index"), F.col("features").alias("vector"))
-    itf = model.itemFactors.select(F.col("id").alias("item_index"), F.col("features").alias("vector"))
+    exact = F.transform("features", lambda x: (F.round(x / GRID) * GRID).cast("float"))
+    uf = model.userFactors.select(F.col("id").alias("user_index"), exact.alias("vector"))
+    itf = model.itemFactors.select(F.col("id").alias("item_index"), exact.alias("vector"))
     user_vecs = users.join(uf, "user_index", "left").select("ShopMemberId", F.coalesce("vector", zeros).alias("vector"))
     item_vecs = items.join(itf, "item_index", "left").select("ProductId", F.coalesce("vector", zeros).alias("vector"))
     return user_vecs, item_vecs

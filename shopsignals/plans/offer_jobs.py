@@ -14,13 +14,20 @@ from shopsignals.sources import resolve_shop
 
 
 class OfferRun:
-    """Relations, bundles and hesitation of one shop, and the offers built from them."""
+    """Relations, bundles and hesitation of one shop, and the offers built from them.
 
-    def __init__(self, spark: SparkSession, data_dir: str, shop: str | None = None):
+    Bundles expand ``recommendations``, or the most popular products when none are given.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, shop: str | None = None,
+        recsys_run: RecsysRun | None = None, recommendations: DataFrame | None = None,
+    ):
         self.spark = spark
         self.shop = resolve_shop(spark, data_dir, shop)
         self.relation_run = RelationRun(spark, data_dir, self.shop)
-        self.recsys_run = RecsysRun(spark, data_dir, self.shop)
+        self.recsys_run = recsys_run or RecsysRun(spark, data_dir, self.shop)
+        self.recommendations = recommendations
         self.hesitation_run = HesitationRun(spark, data_dir, self.shop)
 
     @cached_property
@@ -29,19 +36,20 @@ class OfferRun:
 
     @cached_property
     def bundles(self) -> DataFrame:
-        return self.recsys_run.tables.keep("bundles", bundles(self.recsys_run.popular, self.relations))
+        recommended = self.recsys_run.popular if self.recommendations is None else self.recommendations
+        return self.recsys_run.tables.keep("bundles", bundles(recommended, self.relations))
 
     @cached_property
     def titles(self) -> DataFrame:
-        return O.product_titles(self.relations)
+        return self.recsys_run.tables.keep("product_titles", O.product_titles(self.relations))
 
     @cached_property
     def prices(self) -> DataFrame:
-        return O.product_prices(self.relations)
+        return self.recsys_run.tables.keep("product_prices", O.product_prices(self.relations))
 
     @cached_property
     def pages(self) -> DataFrame:
-        return O.page_catalog(self.relations)
+        return self.recsys_run.tables.keep("page_catalog", O.page_catalog(self.relations))
 
     @cached_property
     def fallback(self) -> DataFrame:
@@ -53,15 +61,15 @@ class OfferRun:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return O.recsys_product_catalog(self.bundles, self.titles)
+        return self.recsys_run.tables.keep("product_catalog", O.recsys_product_catalog(self.bundles, self.titles))
 
     @cached_property
     def personal(self) -> DataFrame:
-        return O.personal_offers(self.main_products, self.catalog, self.prices, self.bundles)
+        return self.recsys_run.tables.keep("personal_offers", O.personal_offers(self.main_products, self.catalog, self.prices, self.bundles))
 
     @cached_property
     def types(self) -> DataFrame:
-        return self.hesitation_run.types
+        return self.recsys_run.tables.keep("hesitation_types", self.hesitation_run.types)
 
     @cached_property
     def matched(self) -> DataFrame:
