@@ -31,8 +31,11 @@ def test_session_cut_uses_one_exchange_and_pushes_the_shop_filter(spark, small_d
     hits_side = plan.split("BroadcastExchange")[0]
     assert hits_side.count("Exchange hashpartitioning") == 1
     assert "StringContains(ShopId," in plan and "CategoryId" not in plan.split("ReadSchema")[1].split("\n")[0]
-    # The per-session aggregates reuse the session partitioning: no exchange beyond the cut's own.
-    assert feats.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning")
+    # Hits are only ever dealt by member and time bucket; a busy member's sessions spread over tasks, so the
+    # per-session aggregates shuffle, but rows that were aggregated before.
+    lines = feats.split("\n")
+    dealt = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(src_file" in line and "_bucket" not in line]
+    assert dealt and all(any("partial_" in below or "functions=[min_by" in below for below in lines[i + 1 : i + 4]) for i in dealt)
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
