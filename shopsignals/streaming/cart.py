@@ -1,108 +1,33 @@
-"""Streaming cart abandonment.
+"""Streaming cart abandonment: an outer join of cart adds with the purchases of the day after.
 
-Each micro-batch merges its cart events into a keyed state table of open adds
-and recent purchases.  An add is final once the watermark (the latest
-arrival time seen minus the allowed lateness) has passed the end of its
-24-hour window: later purchases inside the window would be too late to
-count.  Final adds with no purchase in [t, t + window] are appended to the
-output; purchases older than any open window are dropped from the state, so
-the state holds about one window plus the lateness of events.
-
-When the source ends, :meth:`StreamingCartAbandonment.finish` closes the
-adds that are still open, as the batch job treats adds near the end of the
-data: abandoned unless a purchase already cleared them.
+Spark keeps both sides in its own checkpointed state and drops what the watermark has passed.  An
+add without a purchase comes out once no purchase of its window can arrive any more, exactly
+once, and is appended to a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.operators.hesitation import cart_events, detect_cart_abandonment
-from shopsignals.streaming.state import AppendLog, VersionedTable, drop_resent_hits
-
-STATE_SCHEMA = "ShopMemberId string, SalePageId string, HitTime bigint, is_add int, is_purchase int"
-OUT_SCHEMA = "ShopMemberId string, SalePageId string, HitTime bigint"
-DAY_MS = 86_400_000
-
-
-class StreamingCartAbandonment:
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        shop: str,
-        window_ms: int = DAY_MS,
-        lateness_ms: int = 3 * DAY_MS,
-    ):
-        self.spark = spark
-        self.shop = shop
-        self.window_ms = window_ms
-        self.lateness_ms = lateness_ms
-        self.state = VersionedTable(spark, f"{location}/state")
-        self.out = AppendLog(spark, f"{location}/abandoned", OUT_SCHEMA)
-        self.marks = VersionedTable(spark, f"{location}/watermark")
-
-    def _watermark(self, before: int | None) -> int | None:
-        m = self.marks.read(before=before)
-        if m is None:
-            return None
-        rows = m.collect()
-        return int(rows[0][0]) if rows and rows[0][0] is not None else None
-
-    def _settle(self, events: DataFrame, before: int | None, final: bool) -> tuple[DataFrame, DataFrame, int | None]:
-        """Newly abandoned adds, the next state and its watermark, from the state before batch ``before``."""
-        state = self.state.read(STATE_SCHEMA, before)
-        merged = (
-            state.unionByName(events)
-            .groupBy("ShopMemberId", "SalePageId", "HitTime")
-            .agg(F.max("is_add").alias("is_add"), F.max("is_purchase").alias("is_purchase"))
-        )
-        latest = merged.agg(F.max("HitTime").alias("m")).collect()[0]["m"]
-        old = self._watermark(before)
-        mark = None if latest is None else latest - self.lateness_ms
-        if old is not None and (mark is None or old > mark):
-            mark = old
-        flagged = merged.withColumn(
-            "_closed", F.lit(True) if final else (F.col("HitTime") + F.lit(self.window_ms) < F.lit(mark if mark is not None else -(2**62)))
-        )
-        closed_adds = flagged.where((F.col("is_add") == 1) & F.col("_closed"))
-        abandoned = detect_cart_abandonment(flagged.where((F.col("is_add") == 0) | F.col("_closed")).drop("_closed"), self.window_ms)
-        emitted = abandoned.join(closed_adds.select("ShopMemberId", "SalePageId", "HitTime"), ["ShopMemberId", "SalePageId", "HitTime"], "left_semi")
-        keep_from = F.lit((mark if mark is not None else -(2**62)) - self.window_ms)
-        open_adds = flagged.where((F.col("is_add") == 1) & ~F.col("_closed")).select(
-            "ShopMemberId", "SalePageId", "HitTime", "is_add", F.lit(0).alias("is_purchase")
-        )
-        purchases = flagged.where((F.col("is_purchase") == 1) & (F.col("HitTime") >= keep_from)).select(
-            "ShopMemberId", "SalePageId", "HitTime", F.lit(0).alias("is_add"), "is_purchase"
-        )
-        return emitted, open_adds.unionByName(purchases), mark
-
-    def _step(self, events: DataFrame, batch_id: int) -> None:
-        emitted, state, mark = self._settle(events, batch_id, final=False)
-        # A batch reads only what earlier ones wrote, so it can be repeated after a stop at any
-        # point; the output's commit comes last and marks it done.
-        self.state.write(state, batch_id)
-        self.marks.write(self.spark.createDataFrame([(mark,)], "mark bigint"), batch_id)
-        self.out.append(emitted, batch_id)
-
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        def each(batch: DataFrame, batch_id: int) -> None:
-            if self.out.is_done(batch_id):
-                return
-            self._step(cart_events(batch, self.shop), batch_id)
+from shopsignals.sources.hits import shop_hits
 
-        writer = drop_resent_hits(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
 
-    def finish(self) -> DataFrame:
-        """All abandonments if the source ended here: those found, and every open add without a purchase.
+def abandoned_adds(stream: DataFrame, shop: str, window_hours: int = 24, lateness: str = "3 days") -> DataFrame:
+    """Adds (ShopMemberId, SalePageId, HitTime) that the member did not buy on the page within the window, both ends included."""
+    hits = shop_hits(stream, shop).where("ShopMemberId is not null and SalePageId is not null and HitTime is not null")
+    hits = hits.withColumn("at", F.timestamp_millis("HitTime")).withWatermark("at", lateness)
+    adds = hits.where("behavior = 'add'").select("ShopMemberId", "SalePageId", "HitTime", "at").dropDuplicates(["ShopMemberId", "SalePageId", "at"])
+    bought = hits.where("behavior = 'purchase'").select(
+        F.col("ShopMemberId").alias("buyer"), F.col("SalePageId").alias("page"), F.col("at").alias("bought_at")
+    )
+    same = F.expr(f"ShopMemberId = buyer and SalePageId = page and bought_at >= at and bought_at <= at + interval {window_hours} hours")
+    return adds.join(bought, same, "leftOuter").where("bought_at is null").select("ShopMemberId", "SalePageId", "HitTime")
 
-        Nothing is written, so the stream can go on afterwards.
-        """
-        still_open, _, _ = self._settle(self.spark.createDataFrame([], STATE_SCHEMA), None, final=True)
-        return self.result().unionByName(still_open.select("ShopMemberId", "SalePageId", "HitTime")).distinct()
 
-    def result(self) -> DataFrame:
-        return self.out.read().select("ShopMemberId", "SalePageId", "HitTime").distinct()
+def start_cart_abandonment(stream: DataFrame, shop: str, target: str, checkpoint: str, available_now: bool = True):
+    """Append abandoned adds to the Parquet table ``target``; returns the StreamingQuery."""
+    writer = abandoned_adds(stream, shop).writeStream.format("parquet").outputMode("append")
+    writer = writer.option("path", target).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -1,8 +1,8 @@
 """Streaming hit counts per shop, UTC event day and behaviour.
 
 Copies of a hit are dropped by Spark's streaming deduplication within a
-watermark on arrival time; each micro-batch's counts are then added to a
-versioned totals table, so day totals are updated as late hits arrive.
+watermark on arrival time.  Each micro-batch appends its counts, and day totals are their
+sums, so they follow late hits.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.text import clean_id, lower_trim
 from shopsignals.functions.time import utc_day
-from shopsignals.streaming.state import VersionedTable
+from shopsignals.streaming.tables import read_batches, write_batch
 
 TOTALS_SCHEMA = "ShopId string, day date, behavior string, hits bigint"
 
@@ -30,24 +30,19 @@ def daily_hit_rows(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
     return deduped.select("ShopId", utc_day("EventTime").alias("day"), "behavior")
 
 
-def start_daily_hits(
-    spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
-):
-    """Start the query that keeps ``target`` holding day totals; returns the StreamingQuery."""
-    table = VersionedTable(spark, target)
+def start_daily_hits(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start the query that appends hit counts to ``target``; returns the StreamingQuery."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.is_done(batch_id):
-            return
+    def count(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("ShopId", "day", "behavior").agg(F.count(F.lit(1)).alias("hits"))
-        current = table.read(TOTALS_SCHEMA, before=batch_id)
-        merged = current.unionByName(counts).groupBy("ShopId", "day", "behavior").agg(F.sum("hits").alias("hits"))
-        table.write(merged.select("ShopId", "day", "behavior", F.col("hits").cast("long").alias("hits")), batch_id)
+        write_batch(counts, target, batch_id)
 
-    writer = daily_hit_rows(stream).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = daily_hit_rows(stream).writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_totals(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target).read(TOTALS_SCHEMA)
+    """Hits per shop, day and behaviour so far."""
+    counts = read_batches(spark, target, TOTALS_SCHEMA)
+    return counts.groupBy("ShopId", "day", "behavior").agg(F.sum("hits").alias("hits"))

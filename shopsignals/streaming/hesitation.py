@@ -1,107 +1,124 @@
 """Streaming session cutting with horizontal and vertical detection.
 
-Each micro-batch appends its usable, category-mapped hits to a hit log (one
-folder per batch, so a replay rewrites only its own folder).  Sessions are
-cut per export file and member; a (file, member) group is closed once the
-event-time watermark (latest event time seen minus the allowed lateness)
-is more than the idle gap past its last hit.  Closed groups are cut with the
-batch session logic, their horizontal detections are appended, and the
-group is recorded so it is never emitted twice.
-
-Vertical detection needs page baselines over the whole input, so it runs in
-:meth:`StreamingHesitation.finish`, together with the groups still open when
-the source ends.
+Spark keeps the open hits of each (export file, member) in keyed state.  A timer on event
+time fires when no hit of a session can arrive any more; the session is then cut, numbered and
+leaves the state.  So a micro-batch costs what its own hits and closing sessions cost, however
+long the stream has run.  Closed sessions and their horizontal detections are appended to tables.
+Vertical detection compares with page baselines over the whole input and reads the closed sessions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from shopsignals.functions.joins import broadcast_if_small
+from shopsignals.functions.runtime import ensure_on_executors
+from shopsignals.functions.time import MS_PER_DAY
 from shopsignals.operators import hesitation as H
-from shopsignals.operators.sessions import mapped_hits, sessionize
-from shopsignals.streaming.state import AppendLog, VersionedTable, drop_resent_hits
+from shopsignals.sources.hits import shop_hits
+from shopsignals.streaming.tables import read_batches, write_batch
 
-HIT_SCHEMA = (
-    "hit_seq bigint, ShopId string, ShopMemberId string, EventTime bigint, HitTime bigint, SalePageId string, "
-    "UTMSource string, UTMMedium string, src_file string, ProductCategory string"
+HIT = "hit_seq bigint, EventTime bigint, SalePageId string, ProductCategory string, source string, medium string"
+SESSION = (
+    "src_file string, ShopId string, ShopMemberId string, session_id string, position int, SalePageId string, "
+    "ProductCategory string, EventTime bigint, dwell_ms bigint"
 )
-GROUP_SCHEMA = "src_file string, ShopId string, ShopMemberId string"
-OUT_SCHEMA = "kind string, session_id string, SalePageId string, ShopMemberId string"
-DAY_MS = 86_400_000
-
-
-class StreamingHesitation:
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        shop: str,
-        mapping: DataFrame,
-        idle_minutes: float = 30,
-        lateness_ms: int = 3 * DAY_MS,
-    ):
-        self.spark = spark
-        self.shop = shop
-        self.mapping = mapping
-        self.idle_ms = int(idle_minutes * 60_000)
-        self.idle_minutes = idle_minutes
-        self.lateness_ms = lateness_ms
-        self.hits = AppendLog(spark, f"{location}/hits", HIT_SCHEMA)
-        self.closed = AppendLog(spark, f"{location}/closed_groups", GROUP_SCHEMA)
-        self.out = AppendLog(spark, f"{location}/detections", OUT_SCHEMA)
-        self.marks = VersionedTable(spark, f"{location}/watermark")
-
-    def _horizontal_rows(self, hits: DataFrame) -> DataFrame:
-        found = H.detect_horizontal(H.horizontal_features(sessionize(hits, idle_minutes=self.idle_minutes)))
-        return found.select(F.lit("horizontal").alias("kind"), "session_id", F.lit(None).cast("string").alias("SalePageId"), "ShopMemberId")
-
-    def _closing(self, before: int | None, final: bool) -> tuple[DataFrame, DataFrame]:
-        """Groups that close now and their detections; groups closed before batch ``before`` are left out."""
-        hits = self.hits.read()
-        groups = hits.groupBy("src_file", "ShopId", "ShopMemberId").agg(F.max("EventTime").alias("last"))
-        latest = hits.agg(F.max("EventTime")).collect()[0][0]
-        mark = None if latest is None else latest - self.lateness_ms
-        done = self.closed.read(before)
-        open_groups = groups.join(done, ["src_file", "ShopId", "ShopMemberId"], "left_anti")
-        ready = open_groups if final else open_groups.where(F.col("last") + F.lit(self.idle_ms) < F.lit(mark if mark is not None else -(2**62)))
-        ready = ready.select("src_file", "ShopId", "ShopMemberId")
-        ready_hits = hits.join(ready, ["src_file", "ShopId", "ShopMemberId"], "left_semi")
-        rows = self._horizontal_rows(ready_hits)
-        if final:
-            # Baselines are over the whole input, so vertical detection runs once at the end.
-            cut = sessionize(hits, idle_minutes=self.idle_minutes)
-            feats = H.vertical_features(cut)
-            vertical = H.detect_vertical(feats, H.product_stay_baseline(feats)).select(
-                F.lit("vertical").alias("kind"), "session_id", "SalePageId", "ShopMemberId"
-            )
-            rows = rows.unionByName(vertical)
-        return ready, rows
-
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        def each(batch: DataFrame, batch_id: int) -> None:
-            if self.out.is_done(batch_id):
-                return
-            mapped = mapped_hits(batch, self.mapping, self.shop).select(
-                "hit_seq", "ShopId", "ShopMemberId", "EventTime", "HitTime", "SalePageId", "UTMSource", "UTMMedium",
-                "src_file", "ProductCategory",
-            )
-            self.hits.append(mapped.dropDuplicates(["hit_seq"]), batch_id)
-            ready, rows = self._closing(batch_id, final=False)
-            self.closed.append(ready, batch_id)
-            self.out.append(rows, batch_id)
-
-        writer = drop_resent_hits(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+DETECTION = "kind string, session_id string, SalePageId string, ShopMemberId string"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+class SessionCutter(StatefulProcessor):
+    """Holds one member's open hits of one file and gives out whole sessions."""
+
+    def __init__(self, idle_ms: int, cap_ms: int):
+        self.idle_ms, self.cap_ms = idle_ms, cap_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.hits = handle.getListState("hits", HIT)
+        self.closed = handle.getValueState("closed", "sessions int")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        names = [field.split()[0] for field in HIT.split(", ")]
+        for frame in rows:
+            self.hits.appendList([tuple(r) for r in frame[names].astype(object).itertuples(index=False)])
+            self.handle.registerTimer(int(frame["EventTime"].max()) + self.idle_ms + 1)
+        return iter(())
 
-    def finish(self) -> DataFrame:
-        """All detections if the source ended here, with the open sessions and the vertical ones over the whole input.
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        mark = timerValues.getCurrentWatermarkInMs()
+        # A hit that was sent again is the same tuple.
+        sessions: list[list[tuple]] = []
+        for hit in sorted({tuple(h) for h in self.hits.get()}, key=lambda h: (h[1], h[0])):
+            last = sessions[-1][-1] if sessions else None
+            if last and hit[1] - last[1] <= self.idle_ms and hit[1] // MS_PER_DAY == last[1] // MS_PER_DAY and hit[4:] == last[4:]:
+                sessions[-1].append(hit)
+            else:
+                sessions.append([hit])
+        done = [s for s in sessions if s[-1][1] + self.idle_ms < mark]
+        if not done:
+            return
+        number = self.closed.get()[0] if self.closed.exists() else 0
+        left = [hit for s in sessions[len(done) :] for hit in s]
+        if left:
+            self.hits.put(left)
+        else:
+            self.hits.clear()
+        self.closed.update((number + len(done),))
+        prefix, out = "::".join(key), []
+        for n, session in enumerate(done, number + 1):
+            times = [h[1] for h in session]
+            dwell = [min(b - a, self.cap_ms) for a, b in zip(times, times[1:])] + [None]
+            out += [(*key, f"{prefix}_s{n}", i, h[2], h[3], h[1], d) for i, (h, d) in enumerate(zip(session, dwell), 1)]
+        frame = pd.DataFrame(out, columns=[field.split()[0] for field in SESSION.split(", ")])
+        yield frame.astype({"dwell_ms": "Int64"})
+
+
+def closed_sessions(stream: DataFrame, mapping: DataFrame, shop: str, idle_minutes: float = 30, dwell_cap_seconds: int = 1800, lateness: str = "4 days") -> DataFrame:
+    """One row per hit of every session that can no longer change, with the columns of a batch session cut."""
+    hits = shop_hits(stream, shop).where("ShopMemberId is not null and EventTime is not null")
+    # Hits on unmapped pages take no part in sessions, but they too show how far time has come.
+    timed = hits.withColumn("at", F.timestamp_millis("EventTime")).withWatermark("at", lateness)
+    hits = timed.join(broadcast_if_small(mapping), "SalePageId").select(
+        "src_file", "ShopId", "ShopMemberId", "hit_seq", "EventTime", "SalePageId", "ProductCategory", "at",
+        F.coalesce("UTMSource", F.lit("")).alias("source"), F.coalesce("UTMMedium", F.lit("")).alias("medium"),
+    )
+    cutter = SessionCutter(int(idle_minutes * 60_000), int(dwell_cap_seconds * 1000))
+    return hits.groupBy("src_file", "ShopId", "ShopMemberId").transformWithStateInPandas(cutter, SESSION, "Append", "EventTime")
+
+
+def start_hesitation(stream: DataFrame, mapping: DataFrame, shop: str, target: str, checkpoint: str, available_now: bool = True):
+    """Append closed sessions and their horizontal detections to tables under ``target``; returns the StreamingQuery."""
+    spark = stream.sparkSession
+    ensure_on_executors(spark)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{target}/sessions", batch_id)
+        sessions = spark.read.schema(SESSION).parquet(f"{target}/sessions/batch={batch_id}")
+        found = H.detect_horizontal(H.horizontal_features(sessions))
+        rows = found.select(F.lit("horizontal").alias("kind"), "session_id", F.lit(None).cast("string").alias("SalePageId"), "ShopMemberId")
+        write_batch(rows, f"{target}/detections", batch_id)
+
+    writer = closed_sessions(stream, mapping, shop).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    before = spark.conf.get(PROVIDER)
+    # Timers and lists in keyed state need this state store; a query keeps the one it starts with.
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(PROVIDER, before)
 
-        Nothing is written, so the stream can go on afterwards.
-        """
-        _, rows = self._closing(None, final=True)
-        return self.result().unionByName(rows).distinct()
 
-    def result(self) -> DataFrame:
-        return self.out.read().distinct()
+def detections(spark: SparkSession, target: str) -> DataFrame:
+    """Horizontal detections so far, and vertical ones with baselines over all closed sessions."""
+    pages = H.vertical_features(read_batches(spark, f"{target}/sessions", SESSION))
+    vertical = H.detect_vertical(pages, H.product_stay_baseline(pages))
+    rows = vertical.select(F.lit("vertical").alias("kind"), "session_id", "SalePageId", "ShopMemberId")
+    return read_batches(spark, f"{target}/detections", DETECTION).unionByName(rows)
