@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignals.operators import context as C
-from shopsignals.operators.prompts import build_prompts
-from shopsignals.sources import read_table
+from shopsignals.operators import prompts as P
+from shopsignals.plans.offer_jobs import OfferRun
+from shopsignals.sources import members, read_table
 
 
 class ContextRun:
@@ -117,20 +118,22 @@ def context_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ContextRun(spark, data_dir).lines
 
 
-def offer_prompts(spark: SparkSession, data_dir: str, shop: str | None = None, city: str | None = None, as_of=None) -> DataFrame:
-    """One text-model prompt per member offer, with the context lines of one city and date.
+def member_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city of each shop member with a usable address."""
+    return members.member_city(read_table(spark, data_dir, "member_addresses"))
 
-    Without a city and date, the latest date's first city (by name) is used.
-    """
-    from shopsignals.plans.offer_jobs import OfferRun
 
-    lines = ContextRun(spark, data_dir).lines
-    if city is not None:
-        lines = lines.where(F.col("city") == city)
-    if as_of is not None:
-        lines = lines.where(F.col("as_of") == F.lit(as_of).cast("date"))
-    chosen = lines.orderBy(F.desc("as_of"), F.asc("city")).limit(1)
-    return build_prompts(OfferRun(spark, data_dir, shop).offers, chosen)
+def prompts_for(offers: OfferRun, context: ContextRun) -> DataFrame:
+    """One text-model prompt per member offer, with what goes on in the member's own city."""
+    chosen = P.prompt_offers(offers.recsys_run.user_features, offers.types, offers.pages, offers.personal, offers.by_rule, offers.fallback)
+    cities = member_city(offers.spark, context.data_dir).where(F.col("ShopId") == F.lit(offers.shop))
+    around = P.city_context(context.dates, context.weather, context.climate_near, context.holidays)
+    return P.build_prompts(chosen, offers.relations, offers.titles, cities, around)
+
+
+def offer_prompts(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    """One text-model prompt per member offer of a shop."""
+    return prompts_for(OfferRun(spark, data_dir, shop), ContextRun(spark, data_dir))
 
 
 def generated_copy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,53 +9,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsignals.plans.context_jobs import ContextRun
-from shopsignals.plans.offer_jobs import OfferRun
-from shopsignals.plans.two_tower_jobs import TwoTowerRun
-from shopsignals.operators.prompts import build_prompts
 from shopsignals.operators import context as C
-from shopsignals.sources import read_table, resolve_shop, storage
+from shopsignals.plans.context_jobs import ContextRun, prompts_for
+from shopsignals.plans.serving import ServingRun
+from shopsignals.plans.two_tower_jobs import train_recommender
+from shopsignals.sources import read_table, storage
 from shopsignals.sources.hits import write_clean_hits
 
 
 def shop_signals_run(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
-    shop = resolve_shop(spark, data_dir, shop)
-    offers = OfferRun(spark, data_dir, shop)
-    folder = offers.recsys_run.tables.folder + "/published"
+    """Train anew, then write recommendations, offers made from them, prompts and every table they come from."""
+    run = ServingRun(spark, data_dir, shop)
+    recsys = run.recsys
+    folder = f"{recsys.tables.folder}/published"
     written: list[tuple[str, int]] = []
 
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        back = storage.replace_table(df, f"{folder}/{name}")
-        written.append((name, back.count()))
-        return back
+    def publish(name: str, df: DataFrame) -> None:
+        written.append((name, storage.replace_table(df, f"{folder}/{name}").count()))
 
-    clean, quarantine = write_clean_hits(read_table(spark, data_dir, "behavior_hits"), shop, root=None)
+    clean, quarantine = write_clean_hits(read_table(spark, data_dir, "behavior_hits"), recsys.shop, storage.table_location(spark, folder))
     written += [("clean_hits", clean.count()), ("hit_quarantine", quarantine.count())]
-    hes = offers.hesitation_run
-    publish("horizontal_hesitation", hes.horizontal)
-    publish("vertical_hesitation", hes.vertical)
-    publish("cart_abandonment", hes.abandoned)
-    publish("hesitation_types", hes.types)
+    publish("training", train_recommender(spark, data_dir, recsys.shop))
+    offers = run.offers
+    publish("horizontal_hesitation", offers.hesitation_run.horizontal)
+    publish("vertical_hesitation", offers.hesitation_run.vertical)
+    publish("cart_abandonment", offers.hesitation_run.abandoned)
+    publish("hesitation_types", offers.types)
     publish("product_relations", offers.relations)
-    rs = offers.recsys_run
-    publish("user_features", rs.user_features)
-    publish("product_features", rs.product_features)
-    two = TwoTowerRun(spark, data_dir, shop)
-    two.recsys = rs
-    try:
-        two.save()
-        recs = two.recommendations
-        model = "two_tower"
-    except Exception:
-        recs = rs.als
-        model = "als"
-    publish(f"recommendations_{model}", recs)
+    publish("user_features", recsys.user_features)
+    publish("product_features", recsys.product_features)
+    publish("recommendations", run.recommendations)
     publish("bundle_recommendations", offers.bundles)
     publish("member_offers", offers.offers)
-    ctx = ContextRun(spark, data_dir)
-    publish("daily_context", ctx.context)
-    lines = ctx.lines
-    chosen = lines.orderBy(lines.as_of.desc(), lines.city.asc()).limit(1)
-    publish("offer_prompts", build_prompts(offers.offers, chosen))
+    context = ContextRun(spark, data_dir)
+    publish("daily_context", context.context)
+    publish("offer_prompts", prompts_for(offers, context))
     publish("generated_copy", C.generated_copy(read_table(spark, data_dir, "model_responses")))
     return spark.createDataFrame(written, "table_name string, rows bigint")

@@ -97,3 +97,14 @@ class MemberTable:
         latest.write.mode("overwrite").parquet(path)
         storage.commit(self.spark, self._pointer(), str(version))
         return self.spark.read.parquet(path)
+
+
+def member_city(addresses: DataFrame) -> DataFrame:
+    """One city per shop member: that of the address changed last (ties to the larger ``address_id``).
+
+    Addresses without a member, a shop or a city do not count; one without a change time is older than all others.
+    """
+    cleaned = addresses.select(clean_id("ShopId").alias("ShopId"), clean_id("ShopMemberId").alias("ShopMemberId"), clean_id("city").alias("city"), "updated_at", "address_id")
+    return cleaned.dropna(subset=["ShopId", "ShopMemberId", "city"]).groupBy("ShopId", "ShopMemberId").agg(
+        F.max_by("city", F.struct("updated_at", "address_id")).alias("city")
+    )

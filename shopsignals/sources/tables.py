@@ -65,6 +65,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "holiday_calendar": ("date", "name", "type"),
     "context_payloads": ("payload_id", "dataset_id", "city", "as_of", "body"),
     "model_responses": ("response_id", "ShopMemberId", "body"),
+    "member_addresses": ("address_id", "ShopId", "ShopMemberId", "city", "updated_at"),
 }
 
 
