@@ -1,6 +1,6 @@
 """Cut texts into runs of neighbouring windows that two texts can only share as a whole or in part.
 
-Of the k-grams in a window of ``LENGTH`` bytes, the one with the smallest hash is the window's
+Of the k-grams in a window (k is a quarter of its length), the one with the smallest hash is the window's
 anchor. Equal windows have equal anchors at the same place, so windows need only be compared with those
 that share their anchor. Neighbouring windows with one anchor form a run.
 """
@@ -13,9 +13,8 @@ import numpy as np
 
 from shopsignals.llm import words
 
+#: Bytes of a window, unless a caller asks for another length.
 LENGTH = 400
-GRAM = 100
-WIDTH = LENGTH - GRAM + 1
 
 _rng = np.random.default_rng(977)
 _CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,23 +65,23 @@ def smallest(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:n], left[width - 1 : width - 1 + n])
 
 
-def runs(texts: words.Texts) -> Runs:
+def runs(texts: words.Texts, length: int = LENGTH) -> Runs:
     """All runs of the texts, in order; texts shorter than a window have none. Windows count from their text's start."""
     data, bounds = texts.data, texts.bounds
-    if len(data) < LENGTH:
+    if len(data) < length:
         none = np.zeros(0, np.int64)
         return Runs(none, none, none, none, none.view(np.uint64), none.view(np.uint64))
     hasher = Hasher(data)
     low = np.uint64((1 << len(data).bit_length()) - 1)
-    grams = hasher.every(GRAM)
-    place = (smallest((grams & ~low) | np.arange(len(grams), dtype=np.uint64), WIDTH) & low).astype(np.int64)
+    grams = hasher.every(length // 4)
+    place = (smallest((grams & ~low) | np.arange(len(grams), dtype=np.uint64), length - length // 4 + 1) & low).astype(np.int64)
     starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     # A run also ends with its text, and windows that reach into the next text don't count.
     starts = np.union1d(starts, bounds[:-1][bounds[:-1] < len(place)])
     text = np.searchsorted(bounds, starts, "right") - 1
-    last = np.minimum(np.append(starts[1:], len(place)) - 1, bounds[text + 1] - LENGTH)
+    last = np.minimum(np.append(starts[1:], len(place)) - 1, bounds[text + 1] - length)
     own = last >= starts
     text, first, last = text[own], starts[own], last[own]
     anchor = place[first]
-    whole = words.mix(hasher.of(first, last + LENGTH) + (anchor - first).astype(np.uint64))
+    whole = words.mix(hasher.of(first, last + length) + (anchor - first).astype(np.uint64))
     return Runs(text, first - bounds[text], last - bounds[text], anchor - bounds[text], grams[anchor], whole)

@@ -17,7 +17,9 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: So many distinct parts of words are remembered before the encoder starts afresh (about 100 bytes each).
 KNOWN_WORDS = 1_000_000
+#: Rows that are packed together where sequences must follow an order.
+STRETCH_ROWS = 16_384
+PIECE_NAMES = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -125,9 +130,8 @@ def pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> Dat
                     for piece, start in enumerate(range(0, len(own), limit)):
                         part = own[start : start + limit]
                         out.append((doc, piece, start, len(part), zlib.crc32(part)))
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], PIECE_NAMES)
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
@@ -214,6 +218,40 @@ def pack(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataF
     return number(cut, ["length"], ["doc_id", "piece", "ids_crc32"], "number").mapInArrow(place, f"{PIECES}, sequence_id long, offset long")
 
 
+def in_order(docs: DataFrame) -> DataFrame:
+    """Add ``_part`` and ``_row``: where each row stands in the files it is read from, or else in the table's partitions."""
+    try:
+        placed = docs.select("*", F.col("_metadata.file_name").alias("_part"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:  # not read from files
+        return docs.select("*", F.spark_partition_id().cast("long").alias("_part"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
+    return placed.withColumn("_part", F.regexp_extract("_part", r"part-(\d+)", 1).cast("long"))
+
+
+def pack_in_order(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS, stretch: int = STRETCH_ROWS) -> DataFrame:
+    """Like :func:`pack`, but sequences follow the order of ``docs``: each holds pieces of one stretch of at most ``stretch`` rows.
+
+    So what holds for the order, such as the share of each source, also holds along rising sequence_id. Every
+    stretch is packed by itself, which leaves at most a few sequences of it partly filled.
+    """
+    # A document's place (part, stretch and row in 24 bits) travels in the column of its id, which is put back at the end.
+    placed = in_order(docs.select("doc_id", "text"))
+    block = F.shiftleft("_part", 16) + F.floor(F.col("_row") / stretch)
+    keyed = keep(placed.select("doc_id", "text", F.shiftleft(block, 24).alias("_block"), (F.col("_row") % stretch).alias("_row")))
+    cut = pieces(keyed.select((F.col("_block") + F.col("_row")).alias("doc_id"), "text"), tokenizer, limit)
+
+    def place(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values(["doc_id", "piece"], ignore_index=True)
+        length, first, sequence, offset = places(own["length"].value_counts().to_dict(), limit).T
+        number_in = own.groupby("length").cumcount().to_numpy()
+        run = np.searchsorted((length << 40) + first, (own["length"].to_numpy() << 40) + number_in, "right") - 1
+        base = own["doc_id"].iloc[0] >> 24 << 24
+        return own.assign(sequence_id=base + sequence[run] + number_in - first[run], offset=offset[run])[[*PIECE_NAMES, "sequence_id", "offset"]]
+
+    packed = cut.groupBy(F.shiftright("doc_id", 24)).applyInPandas(place, f"{PIECES}, sequence_id long, offset long")
+    ids = keyed.select((F.col("_block") + F.col("_row")).alias("place"), F.col("doc_id").alias("id"))
+    return packed.withColumnRenamed("doc_id", "place").join(ids, "place").select(F.col("id").alias("doc_id"), *PIECE_NAMES[1:], "sequence_id", "offset")
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The word-level BPE vocabulary in ``folder``, by default that of the TOKENIZER_DIR variable."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

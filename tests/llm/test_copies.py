@@ -88,11 +88,11 @@ def cut(rows: list, length: int = 400) -> Counter:
     return Counter(out)
 
 
-@pytest.mark.parametrize("together", [1024, 2])
-def test_repeats_match_brute_force(docs, texts, monkeypatch, together):
+@pytest.mark.parametrize("together, length", [(1024, 400), (2, 400), (1024, 250)])
+def test_repeats_match_brute_force(docs, texts, monkeypatch, together, length):
     monkeypatch.setattr(repeats, "TOGETHER", together)
-    found = repeats.remove_repeats(docs).select("doc_id", "cut_bytes", "cut_removed", "cut_spans", "cut_sha256").collect()
-    assert Counter(map(tuple, found)) == cut(texts)
+    found = repeats.remove_repeats(docs, length).select("doc_id", "cut_bytes", "cut_removed", "cut_spans", "cut_sha256").collect()
+    assert Counter(map(tuple, found)) == cut(texts, length)
 
 
 def test_empty_tables(no_docs):
