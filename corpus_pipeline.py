@@ -15,6 +15,9 @@ from shopsignals.functions.runtime import ensure_on_executors
 from shopsignals.llm import mixing, packing, repeats, similarity, toxicity
 from shopsignals.sources.storage import checkpoint_dir
 
+#: A passage of this length that occurs twice is a copy; about fifty words.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out toxic documents."""
@@ -31,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out of the texts that occur more than once."""
     ensure_on_executors(spark)
-    cut = repeats.remove_repeats(docs).select(*docs.columns)
+    cut = repeats.remove_repeats(docs, PASSAGE_BYTES).select(*docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -42,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences."""
+    """Pack the documents' tokens into sequences that follow the mixed order."""
     ensure_on_executors(spark)
-    return packing.pack(docs, packing.tokenizer_file())
+    return packing.pack_in_order(docs, packing.tokenizer_file())
 
 
 STAGES = [
