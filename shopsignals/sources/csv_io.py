@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsignals.functions.text import clean_id
-from shopsignals.sources.tables import SCHEMAS, MissingColumnError
+from shopsignals.sources.tables import REQUIRED, SCHEMAS, MissingColumnError
 
 #: Of a hit number made for CSV files, the low bits that hold the place in the file.
 FILE_ROW_BITS = 36
@@ -94,9 +94,9 @@ def scan_event_files(
     """All hit CSVs in ``folder`` matching ``pattern``, typed to the hit schema and tagged with the file name.
 
     No matching file, or a file lacking a required column, is an error.
-    Files are grouped by header so columns always match by name.  Without a hit_seq
-    column, hits are numbered by file name and place in the file, so a file read
-    again under the same names gives the same numbers.
+    Files are grouped by header so columns always match by name.  Hits of files without a hit_seq
+    column are numbered by file name and place in the file, so a file read
+    again under the same names gives the same numbers.  They lie above 2^36 and so above those of trackers.
     """
     files = list_files(spark, folder, pattern)
     if not files:
@@ -108,17 +108,30 @@ def scan_event_files(
         if missing:
             raise MissingColumnError(f"{os.path.basename(f)}: missing required column(s) {missing}")
         groups.setdefault(tuple(cols), []).append(f)
-    parts = [_read_group(spark, fs, list(cols)) for cols, fs in groups.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    if "hit_seq" not in out.columns:
-        numbered = spark.createDataFrame([(os.path.basename(f), i << FILE_ROW_BITS) for i, f in enumerate(files)], "src_file string, _first long")
-        # A file with quoted line breaks is read by one task, so ids rise with the place in the file.
-        place = F.row_number().over(Window.partitionBy("src_file").orderBy("_id"))
-        out = out.withColumn("_id", F.monotonically_increasing_id()).withColumn("_place", place)
-        out = out.join(numbered, "src_file").withColumn("hit_seq", F.col("_first") + F.col("_place"))
-    return _typed(out, SCHEMAS["behavior_hits"])
+    numbered = spark.createDataFrame([(os.path.basename(f), i << FILE_ROW_BITS) for i, f in enumerate(files, 1)], "src_file string, _first long")
+    out = None
+    for cols, names in groups.items():
+        part = _read_group(spark, names, list(cols))
+        if "hit_seq" not in cols:
+            # A file with quoted line breaks is read by one task, so ids rise with the place in the file.
+            place = F.row_number().over(Window.partitionBy("src_file").orderBy("_id"))
+            part = part.withColumn("_id", F.monotonically_increasing_id()).withColumn("_place", place)
+            part = part.join(numbered, "src_file").withColumn("hit_seq", F.col("_first") + F.col("_place"))
+        part = _typed(part, SCHEMAS["behavior_hits"])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One CSV file typed to the declared schema of ``table``; text keeps its spaces, quotes and line breaks.
+
+    A missing required column is an error, and a value that does not fit its type is null.
+    """
+    cols = header_of(spark, path)
+    missing = [c for c in REQUIRED.get(table, ()) if c not in cols]
+    if missing:
+        raise MissingColumnError(f"{os.path.basename(path)}: missing required column(s) {missing}")
+    return _typed(_read_group(spark, [path], cols), SCHEMAS[table])
 
 
 def read_csv_lenient(spark: SparkSession, path: str, wanted: list[str]) -> DataFrame:
@@ -136,6 +149,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
+def write_report(df: DataFrame, path: str) -> None:
+    """Write a small result as one CSV file with one header line, also when it has no rows."""
+    df.repartition(1).write.mode("overwrite").option("header", True).option("escape", '"').option("emptyValue", "").option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
+
+
 def _first_present(df: DataFrame, names: list[str]) -> Column | None:
     for n in names:
         if n in df.columns:

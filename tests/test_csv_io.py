@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from shopsignals.plans.export_jobs import page_views
 from shopsignals.sources.csv_io import (
     load_bundles,
     load_relations,
@@ -50,6 +51,30 @@ def test_csv_hits_are_numbered_and_keep_quoted_line_breaks(spark, tmp_path):
     assert len({r.hit_seq for r in rows}) == 4 and {r.UTMSource for r in rows} == {"two\nlines"}
 
 
+def test_files_with_and_without_numbers_mix(spark, tmp_path):
+    # Made-up hits; only one file brings its own numbers.
+    row = "s1,m1,1704067200000,1704067200100,ViewProduct,C1,1,,\n"
+    _write(str(tmp_path), "a.csv", "hit_seq," + HEADER + "\n7," + row + "8," + row)
+    _write(str(tmp_path), "b.csv", HEADER + "\n" + row * 3)
+    numbers = [r.hit_seq for r in scan_event_files(spark, f"file://{tmp_path}").orderBy("hit_seq").collect()]
+    assert numbers[:2] == [7, 8] and numbers[2] > 2**36 and len(set(numbers)) == 5
+
+
+def test_page_views_from_exports(spark, tmp_path):
+    # Made-up exports: two column orders, a quoted title, and a page nobody opened.
+    os.mkdir(tmp_path / "hits")
+    view = "s1, {},1704067200000,1704067200100, ViewProduct,C1,{},,\n"
+    _write(str(tmp_path / "hits"), "a.csv", HEADER + "\n" + view.format("m1", "1.0") * 2 + view.format("", "1") + view.format("m1", "9").replace("s1", "s2"))
+    _write(str(tmp_path / "hits"), "b.csv", ",".join(reversed(HEADER.split(","))) + "\n,,1,C1,viewproduct,1704067200000,1704067200000,m2,s1\n,,1,C1,add,1,1,m3,s1\n")
+    _write(str(tmp_path), "pages.csv", 'SalePageId,ShopId,SalePageTitle,SaleProductDescShortContent,updated_at\n1,s1,"A ""b"",\nc",,2024-01-01 00:00:00.000001\n1,s1,old,x,2024-01-01 00:00:00\n2,s1,Two,y,2024-01-01 00:00:00\n')
+    for shop, wanted in (("s1", [("1", 'A "b",\nc', None, 4, 2), ("2", "Two", "y", 0, 0)]), ("none", [])):
+        rows = page_views(spark, f"file://{tmp_path}/hits", f"file://{tmp_path}/pages.csv", shop, f"file://{tmp_path}/report")
+        assert sorted(map(tuple, rows.collect())) == wanted
+        files = [f for f in os.listdir(tmp_path / "report") if f.endswith(".csv")]
+        text = open(tmp_path / "report" / files[0], encoding="utf-8").read()
+        assert len(files) == 1 and text.startswith("SalePageId,title,description,views,members\n") and text.count("SalePageId") == 1
+
+
 def test_missing_required_column_and_no_files(spark, tmp_path):
     folder = str(tmp_path)
     _write(folder, "a.csv", "ShopId,EventTime\ns,1\n")
