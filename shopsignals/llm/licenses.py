@@ -1,110 +1,42 @@
 """Find license notices in texts with ordered signature rules, using Spark SQL functions only.
 
-A rule is a regular expression over words, a keyword that must occur before the
-expression is tried, a label and a priority. Texts that hold none of a few stems
-skip the rules altogether. Where detections overlap, one that lies within another
+A rule is a regular expression over words, a keyword that each of its matches holds, a label and a priority.
+Only rules whose keyword occurs in a text are tried on it. Where detections overlap, one that lies within another
 is dropped, and of two on the same words the rule of better priority wins.
 """
 
 from __future__ import annotations
 
+import json
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignals.llm.license_rules import BASE, Rule, rules
 from shopsignals.llm.tables import documents
 
 #: Characters that never belong to a word; A-Z are lower-cased before words are compared.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Stems, one of which every signature contains.
-STEMS = ["licen", "cc by", "cc0", "copying", "unlicense", "public domain", "creative commons"]
-
-#: Phrases that are always reported, with their labels.
-BASE_PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
-
-#: Label, keyword, and the license's names as a pattern over lower-case words.
-LICENSES = [
-    ("mit", "mit", r"(?:the )?(?:mit|expat|mit x11)"),
-    ("mit-0", "attribution", r"mit no attribution"),
-    ("apache-2", "apache", r"(?:the )?apache(?: software)?(?: license)?(?: version)? (?:v )?(?:2|v2)(?: 0)?"),
-    ("apache-1.1", "apache", r"(?:the )?apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("gpl", "g", r"(?:the )?(?:gnu )?(?:general public|gpl)"),
-    ("gpl-2", "2", r"(?:the )?(?:gnu )?(?:general public license|gpl)(?: version)? v?2(?: 0)?"),
-    ("gpl-3", "3", r"(?:the )?(?:gnu )?(?:general public license|gpl)(?: version)? v?3(?: 0)?"),
-    ("lgpl", "l", r"(?:the )?(?:gnu )?(?:lesser general public|library general public|lgpl)"),
-    ("lgpl-2.1", "2 1", r"(?:the )?(?:gnu )?(?:lesser general public license|lgpl)(?: version)? v?2 1"),
-    ("lgpl-3", "3", r"(?:the )?(?:gnu )?(?:lesser general public license|lgpl)(?: version)? v?3(?: 0)?"),
-    ("agpl-3", "3", r"(?:the )?(?:gnu )?(?:affero general public license|agpl)(?: version)? v?3(?: 0)?"),
-    ("gfdl", "documentation", r"(?:the )?(?:gnu )?free documentation"),
-    ("bsd", "bsd", r"(?:the |a )?bsd(?: style)?"),
-    ("bsd-2-clause", "bsd", r"(?:the )?(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
-    ("bsd-3-clause", "bsd", r"(?:the )?(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
-    ("bsd-4-clause", "bsd", r"(?:the )?(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    ("0bsd", "bsd", r"(?:the )?(?:0bsd|zero clause bsd)"),
-    ("isc", "isc", r"(?:the )?isc"),
-    ("mpl-1.1", "1 1", r"(?:the )?(?:mozilla public license|mpl)(?: version)? 1 1"),
-    ("mpl-2", "2", r"(?:the )?(?:mozilla public license|mpl)(?: version)? v?2(?: 0)?"),
-    ("epl-1", "1 0", r"(?:the )?(?:eclipse public license|epl)(?: version)? v?1 0"),
-    ("epl-2", "2 0", r"(?:the )?(?:eclipse public license|epl)(?: version)? v?2 0"),
-    ("cddl", "c", r"(?:the )?(?:common development and distribution|cddl)"),
-    ("cpl-1", "common public", r"(?:the )?common public"),
-    ("eupl", "e", r"(?:the )?(?:european union public|eupl)"),
-    ("artistic-2", "artistic", r"(?:the )?artistic license(?: version)? 2(?: 0)?"),
-    ("artistic-1", "artistic", r"(?:the )?artistic"),
-    ("boost-1", "boost", r"(?:the )?boost(?: software)?"),
-    ("zlib", "zlib", r"(?:the )?zlib(?: libpng)?"),
-    ("postgresql", "postgresql", r"(?:the )?postgresql"),
-    ("python-2", "python", r"(?:the )?python(?: software foundation)?"),
-    ("php-3", "php", r"(?:the )?php"),
-    ("ruby", "ruby", r"(?:the )?ruby"),
-    ("openssl", "openssl", r"(?:the )?openssl"),
-    ("ofl-1.1", "o", r"(?:the )?(?:sil )?(?:open font|ofl)"),
-    ("odbl", "o", r"(?:the )?(?:open database|odbl)"),
-    ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("wtfpl", "wtfpl", r"(?:the )?wtfpl"),
-    ("ms-pl", "m", r"(?:the )?(?:microsoft public|ms pl)"),
-    ("sspl", "s", r"(?:the )?(?:server side public|sspl)"),
-    ("busl", "bus", r"(?:the )?(?:business source|busl)"),
-    ("cc0", "c", r"(?:the )?(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?"),
-    ("cc-by", "c", r"(?:a |the )?(?:cc by|creative commons attribution)(?: [1-4] \d)?(?: international)?"),
-    ("cc-by-sa", "s", r"(?:a |the )?(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] \d)?(?: international)?"),
-    ("cc-by-nd", "n", r"(?:a |the )?(?:cc by nd|creative commons attribution no ?deriv\w*)(?: [1-4] \d)?(?: international)?"),
-    ("cc-by-nc", "n", r"(?:a |the )?(?:cc by nc|creative commons attribution non ?commercial)(?: [1-4] \d)?(?: international)?"),
-    ("cc-by-nc-sa", "s", r"(?:a |the )?(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [1-4] \d)?(?: international)?"),
-    ("cc-by-nc-nd", "n", r"(?:a |the )?(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv\w*)(?: [1-4] \d)?(?: international)?"),
-]
-
-#: How a license is named in a notice: priority (1 is best), confidence, keyword, and the pattern around its name.
-NOTICES = [
-    (1, 1.0, "spdx", r"spdx license identifier {}(?: only| or later)?"),
-    (2, 0.95, "terms", r"under the terms of {}(?: licen[cs]e)?"),
-    (2, 0.95, " under ", r"(?:licen[cs]ed|released|distributed|published|available|provided) under {}(?: licen[cs]e)?"),
-    (3, 0.9, "subject to", r"subject to {}(?: licen[cs]e)?"),
-    (4, 0.8, "licen", r"licen[cs]e {}"),
-    (5, 0.7, "licen", r"{} licen[cs]e"),
-]
-
-
-def signatures() -> list[tuple[str, str, str, int, float, str, bool]]:
-    """Every rule: keyword of the notice, keyword of the license, pattern, priority, confidence, label, and whether always reported."""
-    own = [("", "", f" {phrase}(?= )", 0, 0.9, label, True) for phrase, label in BASE_PHRASES]
-    return own + [
-        (notice_key, key, f" {around.format(f'(?:{names})')}(?= )", priority, confidence, label, False)
-        for priority, confidence, notice_key, around in NOTICES
-        for label, key, names in LICENSES
-    ]
-
-
 def spaces(text: str) -> str:
     return f"length({text}) - length(replace({text}, ' ', ''))"
 
 
-def detections(words: str) -> Column:
+def by_keyword(signatures: list[tuple[Rule, bool]]) -> Column:
+    """The rules, each with whether it is a base phrase, as an array of keywords with their rules."""
+    grouped: dict[str, list[dict]] = {}
+    for rule, base in signatures:
+        grouped.setdefault(rule.keyword, []).append(rule._asdict() | {"pattern": f" {rule.pattern}(?= )", "base": base})
+    # One constant in the plan; building it from single expressions takes far longer than the scan.
+    constant = json.dumps([{"keyword": key, "rules": own} for key, own in grouped.items()])
+    return F.from_json(F.lit(constant), "array<struct<keyword:string,rules:array<struct<pattern:string,priority:int,confidence:double,label:string,base:boolean>>>>")
+
+
+def detections(words: str, signatures: list[tuple[Rule, bool]]) -> Column:
     """All places of all rules in a column of lower-case words, each with a blank before and after it."""
-    fields = ["notice_key", "key", "pattern", "priority", "confidence", "label", "base"]
-    rules = F.array(*[F.struct(*[F.lit(v).alias(f) for f, v in zip(fields, rule, strict=True)]) for rule in signatures()])
 
     def places(rule: Column) -> Column:
         gaps, own = F.split(F.col(words), rule["pattern"], -1), F.regexp_extract_all(F.col(words), rule["pattern"], F.lit(0))
@@ -121,27 +53,28 @@ def detections(words: str) -> Column:
             lambda x: F.struct(x["first"].alias("first"), (-x["last"]).alias("minus_last"), rule["priority"].alias("priority"), rule["label"].alias("label"), rule["confidence"].alias("confidence"), rule["base"].alias("base")),
         )
 
-    tried = F.filter(rules, lambda r: F.contains(F.col(words), r["notice_key"]) & F.contains(F.col(words), r["key"]))
-    return F.array_sort(F.flatten(F.transform(tried, places)))
+    tried = F.filter(by_keyword(signatures), lambda r: F.contains(F.col(words), r["keyword"]))
+    return F.array_sort(F.flatten(F.transform(F.flatten(F.transform(tried, lambda r: r["rules"])), places)))
 
 
-def scan(docs: DataFrame, name: str = "doc_id") -> DataFrame:
+def scan(docs: DataFrame, name: str = "doc_id", own: list[Rule] | None = None) -> DataFrame:
     """One row per row of ``docs`` (columns ``name`` and text; others are ignored).
 
     Returns n_words; n_base, first_word, last_word and base_labels for the base phrases; labels of every
     detection left after suppression, with the base ones; and score, the best confidence among them (0 without
-    any). A null or empty text has no words. Repeated rows get equal results; an empty table gives an empty one.
+    any). ``own`` replaces the rules tried besides the base phrases. A null or empty text has no words. Repeated rows get equal results; an empty table gives an empty one.
     """
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), BETWEEN_WORDS, " ")), F.lit(" "))
-    rows = docs.select(name, words.alias("words"))
-    folded = F.lower("words")
-    gate = F.lit(False)
-    for stem in STEMS:
-        gate = gate | F.contains(folded, F.lit(stem))
+    signatures = [(rule, True) for rule in BASE] + [(rule, False) for rule in (rules() if own is None else own)]
+    rows = docs.select(name, words.alias("words")).select(name, "words", F.lower("words").alias("folded"))
+    keywords = {rule.keyword for rule, _ in signatures}
+    # A text that holds a keyword also holds every keyword within it.
+    shortest = sorted(k for k in keywords if not any(other in k for other in keywords - {k}))
+    gate = reduce(or_, [F.contains("folded", F.lit(k)) for k in shortest])
     lower = F.translate("words", string.ascii_uppercase, string.ascii_lowercase)
     rows = rows.select(name, F.expr(f"cast(if(words = '  ', 0, {spaces('words')} - 1) as long)").alias("n_words"), F.when(gate, lower).alias("words"))
     kind = "array<struct<first:int,minus_last:int,priority:int,label:string,confidence:double,base:boolean>>"
-    found = rows.select(name, "n_words", F.when(F.col("words").isNotNull(), detections("words")).otherwise(F.expr(f"cast(array() as {kind})")).alias("found"))
+    found = rows.select(name, "n_words", F.when(F.col("words").isNotNull(), detections("words", signatures)).otherwise(F.expr(f"cast(array() as {kind})")).alias("found"))
     # In order of first word, then longest: whatever ends no later than what came before lies within it.
     left = F.expr("""aggregate(found, struct(-1 as upto, cast(array() as array<string>) as labels, cast(0 as double) as score),
         (s, x) -> if(-x.minus_last > s.upto, struct(-x.minus_last as upto, array_union(s.labels, array(x.label)) as labels, greatest(s.score, x.confidence) as score), s))""")
