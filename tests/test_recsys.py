@@ -89,6 +89,22 @@ def test_draws_ignore_session_settings(spark):
     assert drawn[0] == drawn[1] and all(drawn[0])
 
 
+def test_members_draw_within_their_own_rows(spark, monkeypatch):
+    catalog = spark.range(400).select(F.format_string("s%03d", "id").alias("ProductId"), F.col("id").alias("idx"))
+    bought = spark.range(60).select(F.format_string("m%02d", "id").alias("ShopMemberId"), F.explode(F.sequence(F.lit(0), F.col("id").cast("int"))).alias("i"))
+    bought = bought.select("ShopMemberId", F.format_string("s%03d", "i").alias("ProductId"))
+    members = bought.select("ShopMemberId").distinct()
+    in_rounds = S.sample_unbought(members, F.lit(20), catalog, bought, row_draws=0)
+    wanted = sorted(map(tuple, in_rounds.collect()))
+    assert len(wanted) == 60 * 20
+
+    def refuse(*_):
+        raise AssertionError("a row for each draw")
+
+    monkeypatch.setattr(S, "_sample_in_rounds", refuse)
+    assert sorted(map(tuple, S.sample_unbought(members, F.lit(20), catalog, bought).collect())) == wanted
+
+
 def test_equal_scores_go_to_the_smaller_sku(spark):
     items = spark.createDataFrame([(f"s{i:02}", [1.0 if i == 30 else 0.0]) for i in range(40)], "ProductId string, vector array<float>")
     users = spark.createDataFrame([("none", [0.0]), ("one", [1.0])], "ShopMemberId string, vector array<float>")
