@@ -46,6 +46,9 @@ def test_loss_falls_and_repeats(spark, workers):
     assert losses[-1] < 0.75 * losses[0]
     again, same = TT.train(examples.repartition(5), 3, 2, epochs=4, batch_size=32, lr=0.005, workers=workers, steps=16)
     assert losses == pytest.approx(same, rel=1e-4)
+    items = examples.select("ProductId", "item_in")
+    apart, same = TT.train(examples.drop("item_in"), 3, 2, epochs=4, batch_size=32, lr=0.005, workers=workers, steps=16, items=items)
+    assert losses == pytest.approx(same, rel=1e-4)
     assert TT.train(examples.limit(0), 3, 2, workers=workers)[1] == []
 
 
