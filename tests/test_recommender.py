@@ -63,10 +63,25 @@ def test_top_k_is_exact_whatever_the_blocks(spark):
     for i, scores in enumerate(users @ items.T):
         order = sorted((-s, f"p{j:03}") for j, s in enumerate(scores) if (f"m{i}", f"p{j:03}") not in bought)[:5]
         wanted += [(f"m{i}", rank, sku, -s) for rank, (s, sku) in enumerate(order, 1)]
-    for blocks in ((1000, 1000), (13, 7)):
+    for blocks in ((1000, 1000, 0), (13, 7, 0), (13, 7, 40), (13, 7, 149), (13, 7)):
         assert sorted(map(tuple, R.recommend_top_k(*frames, seen, 5, *blocks).collect())) == sorted(wanted)
 
 
+def test_members_meet_all_items_only_if_long_vectors_do_not_settle_it(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    lengths = np.where(np.arange(400) < 30, 50, 1)[:, None]
+    users, items = (np.round(x / R.GRID) * R.GRID for x in (1 + rng.random((50, 8)), lengths * (1 + rng.random((400, 8)))))
+    members = spark.createDataFrame([(f"m{i}", v.tolist()) for i, v in enumerate(users)], "ShopMemberId string, vector array<float>")
+    products = spark.createDataFrame([(f"p{i:03}", v.tolist()) for i, v in enumerate(items)], "ProductId string, vector array<float>")
+    # m3 bought nearly all products with long vectors.
+    bought = spark.createDataFrame([("m3", f"p{i:03}") for i in range(27)], "ShopMemberId string, ProductId string")
+    wanted = sorted(map(tuple, R.recommend_top_k(members, products, bought, 5, head_rows=0).collect()))
+    met, in_blocks = [], R._top_k_in_blocks
+    monkeypatch.setattr(R, "_top_k_in_blocks", lambda own, *rest: met.extend(r[0] for r in own.collect()) or in_blocks(own, *rest))
+    assert sorted(map(tuple, R.recommend_top_k(members, products, bought, 5, head_rows=40).collect())) == wanted
+    assert met == ["m3"] and len(wanted) == 250
+
+
 def test_serving_trains_once_and_repeats(spark, small_dir, monkeypatch):
     first = serving.serve_stored_model(spark, small_dir)
     rows = sorted(map(tuple, first.collect()))

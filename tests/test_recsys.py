@@ -110,7 +110,7 @@ def test_equal_scores_go_to_the_smaller_sku(spark):
     users = spark.createDataFrame([("none", [0.0]), ("one", [1.0])], "ShopMemberId string, vector array<float>")
     bought = spark.createDataFrame([("none", "s01")], "ShopMemberId string, ProductId string")
     for block in (7, 100):
-        rows = R.recommend_top_k(users, items, bought, 3, block).orderBy("ShopMemberId", "RecommendRank").collect()
+        rows = R.recommend_top_k(users, items, bought, 3, block, head_rows=0).orderBy("ShopMemberId", "RecommendRank").collect()
         assert [r.ProductId for r in rows] == ["s00", "s02", "s03", "s30", "s00", "s01"]
 
 
