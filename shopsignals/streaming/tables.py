@@ -17,11 +17,12 @@ def write_batch(batch: DataFrame, location: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{location}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """All rows written by :func:`write_batch`."""
+def read_batches(spark: SparkSession, location: str, schema: str, before: int | None = None) -> DataFrame:
+    """All rows written by :func:`write_batch`, or those of micro-batches earlier than ``before``."""
     if not storage.exists(spark, location):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(location).drop("batch")
+    rows = spark.read.schema(f"{schema}, batch bigint").parquet(location)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
 def closing_hits(hits: DataFrame, shop: str, days: int = 30) -> DataFrame:

@@ -59,3 +59,11 @@ def test_no_task_holds_a_busy_member(spark):
     held = sessionize(hits).groupBy(F.spark_partition_id()).count().collect()
     spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sum(r["count"] for r in held) == 50_000 and max(r["count"] for r in held) < 15_000
+
+
+def test_numbers_go_on_from_earlier_sessions(spark):
+    names = ["hit_seq", "src_file", "ShopId", "ShopMemberId", "EventTime", "SalePageId", "UTMSource", "UTMMedium", "ProductCategory"]
+    rows = [(i, "f", "s", member, i * DAY, "p", "", "", "c") for i, member in enumerate(["a", "b", "a", "new"])]
+    earlier = spark.createDataFrame([("f", "s", "a", 7), ("f", "s", "b", 1), ("other", "s", "new", 5)], "src_file string, ShopId string, ShopMemberId string, sessions long")
+    found = sessionize(spark.createDataFrame(rows, names), earlier=earlier).orderBy("hit_seq").collect()
+    assert [r.session_id for r in found] == ["f::s::a_s8", "f::s::b_s2", "f::s::a_s9", "f::s::new_s1"]
