@@ -13,7 +13,9 @@ from shopsignals.functions.text import clean_id, clean_page_id
 from shopsignals.plans import ingest_jobs as J
 from shopsignals.plans import ingest_sql as Q
 from shopsignals.sources import MissingColumnError, read_table, resolve_shop
+from shopsignals.sources.hits import DAY_SHARES, write_clean_hits
 from shopsignals.sources.members import MemberTable, clean_members
+from shopsignals.sources.tables import conform
 from tests.oracle import assert_same, duck
 
 
@@ -105,3 +107,18 @@ def test_wall_time_parsing(spark):
     got = [r[0] for r in df.select(parse_wall_time("t")).collect()]
     assert got[:2] == [dt.datetime(2024, 1, 2, 3, 4, 5), dt.datetime(2024, 1, 2, 3, 4, 5, 123000)]
     assert got[2:] == [None, None, None]
+
+
+def test_clean_hits_of_a_day_are_written_in_few_files(spark, tmp_path):
+    day = 86_400_000
+    rows = [(i, "s", "m", 19_000 * day + i % 2 * day, None, "view", f"src{i % 3}") for i in range(400)]
+    raw = conform(spark.createDataFrame(rows + rows[:50], "hit_seq long, ShopId string, ShopMemberId string, EventTime long, HitTime long, Behavior string, src_file string"), "behavior_hits")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        clean, rejected = write_clean_hits(raw, root=str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.hit_seq for r in clean.collect()) == list(range(400))
+    assert [r.reason for r in rejected.collect()] == ["repeated"] * 50
+    days = list(tmp_path.glob("clean_hits/version-*/event_date=*"))
+    assert len(days) == 2 and all(len(list(d.glob("*.parquet"))) <= DAY_SHARES for d in days)
