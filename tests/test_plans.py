@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators import hesitation as H
 from shopsignals.plans.hesitation_jobs import HesitationRun
+from shopsignals.sources.storage import RunTables
 from shopsignals.sources.tables import read_table
 
 
@@ -45,6 +46,19 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "Behavior" not in read_schema and "PushedFilters" in plan
 
 
+def _scans(spark, small_dir, monkeypatch, output) -> list[str]:
+    """All table scans that one output of a run plans, with those of the tables it writes on the way."""
+    plans, keep = [], RunTables.keep
+    monkeypatch.setattr(RunTables, "keep", lambda self, name, df: (plans.append(_plan(df)), keep(self, name, df))[1])
+    plans.append(_plan(output(HesitationRun(spark, small_dir))))
+    return [line for plan in plans for line in plan.split("\n") if "FileScan parquet [" in line]
+
+
+def test_cutting_sessions_cleans_the_hits_once(spark, small_dir, monkeypatch):
+    scans = _scans(spark, small_dir, monkeypatch, lambda run: run.sessions)
+    assert sum("StringContains(ShopId," in s and "UTMSource#" in s for s in scans) == 1
+
+
 def _brute_force(rows, window):
     adds = {(m, p, t) for m, p, t, a, _ in rows if a}
     buys = [(m, p, t) for m, p, t, _, b in rows if b]
