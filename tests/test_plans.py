@@ -64,6 +64,11 @@ def test_vertical_features_are_computed_once(spark, small_dir, monkeypatch):
     assert sum("session_id#" in s and "EventTime#" in s for s in scans) == 1
 
 
+def test_stage_counts_compute_horizontal_features_once(spark, small_dir, monkeypatch):
+    scans = _scans(spark, small_dir, monkeypatch, lambda run: run.stage_counts())
+    assert sum("session_id#" in s and "dwell_ms#" in s for s in scans) == 1
+
+
 def _brute_force(rows, window):
     adds = {(m, p, t) for m, p, t, a, _ in rows if a}
     buys = [(m, p, t) for m, p, t, _, b in rows if b]
