@@ -197,3 +197,10 @@ def test_als_recommendations_unbought(spark, small_dir):
     assert recs.count() > 0
     assert recs.join(run.bought, ["ShopMemberId", "ProductId"]).count() == 0
     assert recs.groupBy("ShopMemberId").agg(F.max("RecommendRank").alias("m")).where("m > 10").count() == 0
+
+
+def test_rows_are_dealt_before_copies_are_dropped(run):
+    # Dropping copies sorts rows; a task that sorted all it has read would need memory for all of it.
+    for rows in (run.hits.select("ShopMemberId", "behavior_text"), run.lines):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange", 1)[1]
