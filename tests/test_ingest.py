@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignals.functions.text import clean_id, clean_page_id
+from shopsignals.functions.text import WS_CHARS, clean_id, clean_page_id, trim_ws
 from shopsignals.plans import ingest_jobs as J
 from shopsignals.plans import ingest_sql as Q
 from shopsignals.sources import MissingColumnError, read_table, resolve_shop
@@ -122,3 +122,10 @@ def test_clean_hits_of_a_day_are_written_in_few_files(spark, tmp_path):
     assert [r.reason for r in rejected.collect()] == ["repeated"] * 50
     days = list(tmp_path.glob("clean_hits/version-*/event_date=*"))
     assert len(days) == 2 and all(len(list(d.glob("*.parquet"))) <= DAY_SHARES for d in days)
+
+
+def test_trimming_strips_every_white_space_and_nothing_else(spark):
+    edges = ["", "a", "a b", "\x7f", "\x1f", "é", "品", *WS_CHARS]
+    rows = spark.createDataFrame([(f"{a}id{b}",) for a in edges for b in edges] + [(e,) for e in edges], "v string")
+    for r in rows.select("v", trim_ws("v").alias("trimmed")).collect():
+        assert r.trimmed == r.v.strip(WS_CHARS)
